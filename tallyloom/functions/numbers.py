@@ -10,11 +10,18 @@ exact binary value with ties to even, and without thousands separators.
 from __future__ import annotations
 
 import math
+import sys
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+# Functions here run inside Python workers; ship them by value so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def saved_double_text(v: float) -> str:
@@ -43,7 +50,7 @@ def saved_double_text(v: float) -> str:
     return f"{lead}{digits[0]}.{frac}E{sci_exp}"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _saved_double_udf(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if pd.isna(v) else saved_double_text(float(v)))
 

@@ -14,9 +14,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ from tallyloom.operators.aggregate import top_k
 from tallyloom.operators.billing import usage_lines
 from tallyloom.operators.words import letter_words
 
+# Functions here run inside Python workers; ship them by value so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Counters per task: estimates are within N / 2001 of the exact count.
 HEAVY_HITTER_CAPACITY = 2000
 
