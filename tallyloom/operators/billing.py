@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions import logs as L
 from tallyloom.functions import totals as T
 from tallyloom.functions.numbers import saved_double, two_decimals, whole_number
+from tallyloom.sources.files import read_numbered_lines, write_single_file
 
 PER_GB_EUR = 0.08  # price per binary gigabyte transferred
 PER_REQUEST_EUR = 0.001  # price per request served
@@ -179,6 +180,27 @@ def cdn_usage_totals_file(logs: DataFrame) -> DataFrame:
     return totals_lines_of(sum_usage(usage_lines(logs))).orderBy("line_no")
 
 
+def cdn_bill_two_stage(
+    logs: DataFrame, folder: str, per_gb: float = PER_GB_EUR, per_request: float = PER_REQUEST_EUR
+) -> DataFrame:
+    """Bill in two stages through a saved totals file.
+
+    Stage one writes the usage totals file (``bytes<TAB>B``,
+    ``requests<TAB>R``) as one file under ``folder``, which must not exist.
+    Stage two reads that folder back as numbered lines, validates every
+    line and prices the last value of each metric. A file that does not
+    validate fails the bill rather than pricing a guess.
+    """
+    write_single_file(cdn_usage_totals_file(logs), folder, "line", ["line_no"])
+    saved = read_numbered_lines(logs.sparkSession, folder)
+    usage = latest_totals(parse_totals_lines(saved), by=())
+    checked = usage.select(
+        F.when(F.col("ok"), F.col("bytes")).otherwise(F.raise_error(F.lit("malformed totals file"))).alias("bytes"),
+        F.when(F.col("ok"), F.col("requests")).otherwise(F.raise_error(F.lit("malformed totals file"))).alias("requests"),
+    )
+    return with_charges(checked, per_gb, per_request)
+
+
 def daily_totals_files(logs: DataFrame) -> DataFrame:
     return totals_lines_of(usage_by_day(logs), by=["day"])
 

@@ -23,6 +23,7 @@ from tallyloom.functions.text import (
 from tallyloom.operators.aggregate import (
     count_by,
     fill_missing_keys,
+    merge_partials,
     top_k,
     top_k_per_group,
     truncated_combine,
@@ -61,6 +62,12 @@ def letter_word_counts(lines: DataFrame) -> DataFrame:
     return count_by(letter_words(lines), "word")
 
 
+def merge_partial_word_counts(partials: DataFrame) -> DataFrame:
+    """Exact corpus counts from stored partial counts (file, word, cnt),
+    without rescanning any text: a sum per word."""
+    return merge_partials(partials, ["word"], ["cnt"]).select("word", F.col("cnt").cast("bigint").alias("cnt"))
+
+
 def all_token_counts(lines: DataFrame) -> DataFrame:
     """Exact count of every distinct token, no letter filter."""
     return count_by(tokenize(lines), "token")

@@ -8,12 +8,21 @@ They are thin: read the table, hand it to the operator that does the work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.operators import access_log as A
 from tallyloom.operators import approx as X
 from tallyloom.operators import billing as B
 from tallyloom.operators import words as W
-from tallyloom.sources.tables import log_lines, text_lines, totals_lines
+from tallyloom.functions import logs as L
+from tallyloom.sources.tables import log_lines, log_stream, text_lines, text_stream, totals_lines
+from tallyloom.sources.workspace import fresh_folder
+from tallyloom.streaming import ingest as I
+from tallyloom.streaming import running as R
+from tallyloom.streaming import upsert as U
+
+# Batches an incremental job merges per run (one commit per run).
+BATCHES_PER_RUN = 256
 
 # Word statistics -----------------------------------------------------------
 
@@ -184,6 +193,10 @@ def cdn_bill_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.cdn_bill(A.first_deliveries(logs))
 
 
+def cdn_bill_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.cdn_bill_two_stage(log_lines(spark, data_dir), fresh_folder(spark, "cdn_totals"))
+
+
 def bill_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.bill_report_lines(log_lines(spark, data_dir))
 
@@ -261,3 +274,72 @@ def bill_from_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_bill_per_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.monthly_bill_per_distribution(totals_lines(spark, data_dir))
+
+
+# Streams and incremental tables --------------------------------------------
+# Each run keeps its checkpoints and tables in a fresh folder under the
+# session's checkpoint folder, processes all input available now, and
+# returns the job's current result read back from what it wrote.
+
+
+def streaming_cdn_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = fresh_folder(spark, "streaming_cdn_usage")
+    R.wait_all(R.usage_totals_job(log_stream(spark, data_dir), state))
+    return R.usage_totals_view(spark, state)
+
+
+def streaming_top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = fresh_folder(spark, "streaming_top_domains")
+    R.wait_all(R.domain_counts_job(log_stream(spark, data_dir), state))
+    return R.top_domains_view(spark, state)
+
+
+def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = fresh_folder(spark, "streaming_word_counts")
+    R.wait_all(R.word_counts_job(text_stream(spark, data_dir), state))
+    return R.word_counts_view(spark, state)
+
+
+def streaming_hourly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = fresh_folder(spark, "streaming_hourly_usage")
+    R.wait_all(R.hourly_usage_job(log_stream(spark, data_dir), state))
+    return R.hourly_usage_view(spark, state)
+
+
+def streaming_bill_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = fresh_folder(spark, "streaming_bill_by_day")
+    R.wait_all(R.daily_bill_job(log_stream(spark, data_dir), state))
+    return R.daily_bill_view(spark, state)
+
+
+def ingest_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = fresh_folder(spark, "ingest_access_logs")
+    I.ingest_job(log_stream(spark, data_dir), state).awaitTermination()
+    return I.requests_table(spark, state)
+
+
+def daily_usage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches are the hours of received_at; each adds to its request days."""
+    state = fresh_folder(spark, "daily_usage_upsert")
+    rows = R.counted_lines(log_lines(spark, data_dir), keep=["received_at"]).select(
+        F.date_trunc("hour", "received_at").alias("batch"),
+        L.utc_day("request_time").alias("day"),
+        "bytes",
+        F.lit(1).cast("bigint").alias("requests"),
+    )
+    U.merge_all(spark, state, rows, "batch", ["day"], ["bytes", "requests"], BATCHES_PER_RUN)
+    table = U.read_current(spark, state)
+    if table is None:
+        return spark.createDataFrame([], "day date, bytes bigint, requests bigint")
+    return table.select("day", "bytes", "requests")
+
+
+def word_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches are the text files; each adds its words' counts."""
+    state = fresh_folder(spark, "word_counts_upsert")
+    rows = W.words_per_split(text_lines(spark, data_dir), "file").withColumnRenamed("file", "batch")
+    U.merge_all(spark, state, rows, "batch", ["word"], ["cnt"], BATCHES_PER_RUN)
+    table = U.read_current(spark, state)
+    if table is None:
+        return spark.createDataFrame([], "word string, cnt bigint")
+    return table.select("word", "cnt")

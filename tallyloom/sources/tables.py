@@ -29,3 +29,27 @@ def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def totals_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "totals_lines").select(*TOTALS_COLUMNS)
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, columns: list[str], max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The table's Parquet files as a file stream: new files under it are
+    picked up by later triggers, and progress is tracked by the query's
+    checkpoint. Works for a table stored as one file or as a folder."""
+    base = data_dir.rstrip("/")
+    schema = read_table(spark, data_dir, name).select(*columns).schema
+    reader = spark.readStream.schema(schema).option("basePath", base)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    # A one-character class makes the path a glob, which the file stream
+    # source accepts for a single file as well as for a folder.
+    return reader.parquet(f"{base}/{name}.parque[t]").select(*columns)
+
+
+def log_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return stream_table(spark, data_dir, "log_lines", LOG_COLUMNS, max_files_per_trigger)
+
+
+def text_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return stream_table(spark, data_dir, "text_lines", TEXT_COLUMNS, max_files_per_trigger)
