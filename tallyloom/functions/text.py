@@ -34,8 +34,15 @@ def starts_with_letter(c: Column | str) -> Column:
 
 
 def utf16_length(c: Column | str) -> Column:
-    """Length in UTF-16 code units, as a 64-bit integer."""
-    return F.floor(F.octet_length(F.encode(_col(c), "UTF-16BE")) / 2)
+    """Length in UTF-16 code units, as a 64-bit integer.
+
+    An all-ASCII string (as many bytes as characters) has one unit per
+    character; only other strings pay for the UTF-16 encoding.
+    """
+    col = _col(c)
+    chars = F.length(col).cast("bigint")
+    encoded = F.floor(F.octet_length(F.encode(col, "UTF-16BE")) / 2)
+    return F.when(F.octet_length(col) == chars, chars).otherwise(encoded)
 
 
 def utf16_key(c: Column | str) -> Column:

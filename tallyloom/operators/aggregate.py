@@ -71,11 +71,12 @@ def fill_missing_keys(
 ) -> DataFrame:
     """Give every declared key a row, 0 where it never occurred.
 
-    ``keys`` is a short literal list, so the join against it is a broadcast
-    of the declared keys, never of the data.
+    ``keys`` is a short literal list; the aggregate joined to it holds at
+    most one row per declared key, so that side is broadcast by size.
     """
     spark = df.sparkSession
-    wanted = spark.createDataFrame([(k,) for k in keys], f"{key} {key_type}")
+    literals = F.array(*[F.lit(k).cast(key_type) for k in keys])
+    wanted = spark.range(1).select(F.explode(literals).alias(key))
     present = df.where(F.col(key).isin(list(keys)))
     return (
         wanted.join(F.broadcast(present), key, "left")

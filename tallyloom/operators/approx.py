@@ -66,13 +66,21 @@ def approx_top_domains(logs: DataFrame, k: int = 5) -> DataFrame:
     return approx_top_k(with_domain(logs), "domain", k)
 
 
-def approx_distinct_words(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct letter words (HyperLogLog++)."""
+def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated number of distinct letter words (HyperLogLog++).
+
+    ``rsd`` 0.01 keeps 16,384 registers: a standard error near 0.8%, in
+    one fixed-size buffer per task whatever the vocabulary.
+    """
     return letter_words(lines).agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("distinct_words"))
 
 
-def approx_distinct_hosts_per_domain(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct hosts behind each domain; the domain set is exact."""
+def approx_distinct_hosts_per_domain(logs: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct hosts behind each domain; the domain set is exact.
+
+    One sketch per domain: ``rsd`` 0.02 keeps 4,096 registers (about 3 KB)
+    each, so the state grows with the number of domains, not of hosts.
+    """
     rows = logs.select(L.host("line").alias("host")).select("host", L.domain("host").alias("domain"))
     return (
         rows.where(F.col("domain").isNotNull())

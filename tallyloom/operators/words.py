@@ -104,14 +104,10 @@ def token_length_histogram(lines: DataFrame) -> DataFrame:
 
 def word_length_counts(lines: DataFrame, lengths: Sequence[int] = (3, 5)) -> DataFrame:
     """Tokens of each of the given lengths, zero-filled, ordered by length."""
-    lengths = list(lengths)
-    hist = (
-        with_token_length(tokenize(lines))
-        .where(F.col("token_length").isin(lengths))
-        .groupBy(F.col("token_length").cast("bigint").alias("word_length"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    return fill_missing_keys(hist, "word_length", "cnt", lengths)
+    # Counting every length and keeping the wanted ones afterwards computes
+    # each token's length once; the histogram has a few hundred rows.
+    hist = token_length_histogram(lines).withColumnRenamed("token_length", "word_length")
+    return fill_missing_keys(hist, "word_length", "cnt", list(lengths))
 
 
 def hapax_words(lines: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from tallyloom.streaming import running as R
 from tallyloom.streaming import upsert as U
 
 # Batches an incremental job merges per run (one commit per run).
-BATCHES_PER_RUN = 256
+BATCHES_PER_RUN = 1024
 
 # Word statistics -----------------------------------------------------------
 

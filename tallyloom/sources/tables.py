@@ -19,12 +19,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-spread a scan that yields fewer tasks than there are cores.
+
+    A small table stored as one Parquet row group scans as a single task,
+    so all parsing would run on one core. Then the raw rows are hashed on
+    unique ``keys`` (an even, retry-safe split) before any parsing. A large
+    table already scans as many tasks and is returned untouched, so the
+    extra shuffle never happens at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "log_lines").select(*LOG_COLUMNS)
+    return spread(read_table(spark, data_dir, "log_lines").select(*LOG_COLUMNS), ["log_id"])
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines").select(*TEXT_COLUMNS)
+    return spread(read_table(spark, data_dir, "text_lines").select(*TEXT_COLUMNS), ["file", "line_no"])
 
 
 def totals_lines(spark: SparkSession, data_dir: str) -> DataFrame:
