@@ -106,19 +106,20 @@ def top_domains_per_day(logs: DataFrame, k: int = 5) -> DataFrame:
 def domain_traffic_share(logs: DataFrame) -> DataFrame:
     """Each domain's requests and bytes with its share of all of them.
 
-    The grand totals are a one-row aggregate over the per-domain rows,
-    joined back as a broadcast of that single row.
+    The grand totals are scalar subqueries over the per-domain rows: Spark
+    computes them once and uses them as constants, with no join.
     """
     per_domain = domain_usage_lines(logs).groupBy("domain").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes")
     )
-    totals = per_domain.agg(F.sum("requests").alias("all_requests"), F.sum("bytes").alias("all_bytes"))
-    return per_domain.crossJoin(F.broadcast(totals)).select(
+    all_requests = per_domain.select(F.sum("requests")).scalar()
+    all_bytes = per_domain.select(F.sum("bytes")).scalar()
+    return per_domain.select(
         "domain",
         "requests",
         "bytes",
-        (F.col("requests") / F.col("all_requests")).alias("request_share"),
-        F.when(F.col("all_bytes") != 0, F.col("bytes") / F.col("all_bytes")).alias("byte_share"),
+        (F.col("requests") / all_requests).alias("request_share"),
+        F.when(all_bytes != 0, F.col("bytes") / all_bytes).alias("byte_share"),
     )
 
 

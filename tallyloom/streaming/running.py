@@ -165,9 +165,9 @@ def hourly_usage_view(spark: SparkSession, state_dir: str, limit_hours: int = 2,
     window has passed (no later line can change bytes or requests)."""
     hourly = current_rows(spark, f"{state_dir}/hourly/changes", ["hour_start"])
     if closed_only:
-        seen = hourly.agg(F.max("last_received").alias("seen"))
+        seen = hourly.select(F.max("last_received")).scalar()
         deadline = F.col("hour_start") + F.expr(f"INTERVAL {int(limit_hours) + 1} HOURS")
-        hourly = hourly.crossJoin(F.broadcast(seen)).where(deadline < F.col("seen"))
+        hourly = hourly.where(deadline < seen)
     return hourly.select("hour_start", "bytes", "requests", "late_lines")
 
 
