@@ -197,6 +197,11 @@ def validate_log_lines(logs: DataFrame, keep_line: bool = False) -> DataFrame:
     return logs.select(*cols).where(F.col("reason") != "ok")
 
 
+def write_quarantine(logs: DataFrame, path: str) -> None:
+    """Save the quarantine, raw lines included, as a separate Parquet table."""
+    validate_log_lines(logs, keep_line=True).write.mode("errorifexists").parquet(path)
+
+
 def log_quality_summary(logs: DataFrame) -> DataFrame:
     """Rows and distinct files per check outcome."""
     reasons = logs.select(line_check_reason().alias("reason"), "file")

@@ -10,6 +10,8 @@ totals files.
 
 from __future__ import annotations
 
+import datetime
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +61,7 @@ def write_pairs(df: DataFrame, path: str, key: str, value: str, order: Sequence[
 
 
 def write_grouped_files(
-    df: DataFrame, path: str, by: Sequence[str], line: str, order: Sequence[str], mode: str = "overwrite"
+    df: DataFrame, path: str, by: Sequence[str], line: str, order: Sequence[str], mode: str = "errorifexists"
 ) -> None:
     """One text file per group of ``by`` under a folder partitioned by it.
 
@@ -72,3 +74,23 @@ def write_grouped_files(
         return
     grouped = df.repartition(*by).sortWithinPartitions(*by, *order).select(*by, F.col(line).alias("value"))
     grouped.write.mode(mode).partitionBy(*by).text(path)
+
+
+def write_report_run(df: DataFrame, folder: str, line: str, order: Sequence[str], by: Sequence[str] = ()) -> str:
+    """Publish a new run of a report under ``folder`` and return its path.
+
+    Each run goes to a fresh ``run=<UTC time>-<id>`` folder (one file per
+    group of ``by``, or one file), so a new run supersedes the earlier ones
+    without deleting anything; :func:`latest_report_run` finds the newest.
+    """
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    run = f"{folder.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
+    write_grouped_files(df, run, by, line, order)
+    return run
+
+
+def latest_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the newest run under ``folder`` (with any ``by`` columns)."""
+    runs = spark.read.text(folder)
+    newest = runs.select(F.max("run")).scalar()
+    return runs.where(F.col("run") == newest).drop("run").withColumnRenamed("value", "line")

@@ -7,7 +7,14 @@ import os
 import pytest
 
 from tallyloom.operators import words as W
-from tallyloom.sources.files import read_lines, read_numbered_lines, write_grouped_files, write_pairs
+from tallyloom.sources.files import (
+    latest_report_run,
+    read_lines,
+    read_numbered_lines,
+    write_grouped_files,
+    write_pairs,
+    write_report_run,
+)
 
 
 def _write(path, data: bytes):
@@ -53,5 +60,14 @@ def test_write_grouped_files_one_file_per_group(spark, scratch_dir):
     write_grouped_files(df, out, ["domain"], "line", ["line_no"])
     x = glob.glob(f"{out}/domain=x.org/part-*")
     assert len(x) == 1 and open(x[0]).read().splitlines() == ["first", "second"]
-    write_grouped_files(df.where("domain = 'y.org'"), out, ["domain"], "line", ["line_no"])
-    assert not glob.glob(f"{out}/domain=x.org/part-*")
+    with pytest.raises(Exception):
+        write_grouped_files(df, out, ["domain"], "line", ["line_no"])
+
+
+def test_report_runs_supersede_without_deleting(spark, scratch_dir):
+    df = spark.createDataFrame([("x.org", 1, "old")], "domain string, line_no int, line string")
+    first = write_report_run(df, f"{scratch_dir}/r", "line", ["line_no"], by=["domain"])
+    new = spark.createDataFrame([("y.org", 1, "new")], "domain string, line_no int, line string")
+    write_report_run(new, f"{scratch_dir}/r", "line", ["line_no"], by=["domain"])
+    assert glob.glob(f"{first}/domain=x.org/part-*")
+    assert [tuple(r) for r in latest_report_run(spark, f"{scratch_dir}/r").select("domain", "line").collect()] == [("y.org", "new")]
