@@ -321,12 +321,10 @@ def ingest_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_usage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches are the hours of received_at; each adds to its request days."""
     state = fresh_folder(spark, "daily_usage_upsert")
-    rows = R.counted_lines(log_lines(spark, data_dir), keep=["received_at"]).select(
-        F.date_trunc("hour", "received_at").alias("batch"),
-        L.utc_day("request_time").alias("day"),
-        "bytes",
-        F.lit(1).cast("bigint").alias("requests"),
-    )
+    lines = R.counted_lines(log_lines(spark, data_dir), keep=["received_at"])
+    rows = lines.groupBy(
+        F.date_trunc("hour", "received_at").alias("batch"), L.utc_day("request_time").alias("day")
+    ).agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("requests"))
     U.merge_all(spark, state, rows, "batch", ["day"], ["bytes", "requests"], BATCHES_PER_RUN)
     table = U.read_current(spark, state)
     if table is None:

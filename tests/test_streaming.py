@@ -118,3 +118,15 @@ def test_ingest_dedupes_and_quarantines(spark, scratch_dir):
     I.merge_batch(f"{state}/requests", f"{state}/quarantine")(spark.createDataFrame(first, LOG_SCHEMA), 0)
     assert I.requests_table(spark, state).count() == 21
     assert I.quarantine_table(spark, state).count() == 1
+
+
+def test_closed_hours_are_those_past_their_on_time_window(spark, scratch_dir):
+    data = f"{scratch_dir}/data"
+    state = f"{scratch_dir}/state"
+    t = datetime.datetime(2026, 11, 1, 13, 30)
+    rows = _log_rows(1, 5, "cdn-logs/e1/a.log", 10, t) + _log_rows(50, 5, "cdn-logs/e1/b.log", 12, t)
+    _write_part(spark, data, "part=1", rows)
+    R.wait_all(R.hourly_usage_job(stream_table(spark, data, "log_lines", LOG_COLUMNS), state))
+    closed = [r["hour_start"].hour for r in R.hourly_usage_view(spark, state, closed_only=True).collect()]
+    assert closed == [10]
+    assert sorted(r["hour_start"].hour for r in R.hourly_usage_view(spark, state).collect()) == [10, 12]
