@@ -7,7 +7,8 @@ append-only logs:
 * ``batches/`` - (version, snapshot, batch) for the batches each version
   merged, written before the snapshot;
 * ``commits/`` - (version, snapshot), appended last: a version exists only
-  once its commit row does.
+  once its commit row does;
+* ``arrivals/`` - the input rows of each :func:`merge_all` call, staged once.
 
 A run finds the newest committed version, takes the input batches not
 merged by any committed version (in batch order, optionally at most
@@ -114,10 +115,20 @@ def merge_all(
     measures: Sequence[str],
     max_batches: int | None = None,
 ) -> int:
-    """Merge until no unmerged batch is left; returns how many were merged."""
+    """Merge until no unmerged batch is left; returns how many were merged.
+
+    The arrived rows are first written once as a table in the state folder
+    and read back, so every run reads the same rows without recomputing
+    them, and rows arriving meanwhile wait for the next call.
+    """
+    staged = f"{state_dir}/arrivals/{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(staged)
+    rows = spark.read.parquet(staged)
     total = 0
     while True:
         n = merge_batches(spark, state_dir, rows, batch, keys, measures, max_batches)
-        if n == 0:
-            return total
         total += n
+        # The staged rows do not change, so a run that took fewer batches
+        # than it could has left none behind.
+        if n == 0 or not max_batches or n < max_batches:
+            return total
