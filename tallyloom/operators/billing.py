@@ -143,6 +143,11 @@ def bill_by_file(logs: DataFrame) -> DataFrame:
     return with_charges(usage_by_file(logs).drop("malformed"))
 
 
+def bill_by_edge_node(logs: DataFrame) -> DataFrame:
+    """The bill per CDN edge node (the folder holding each log file)."""
+    return with_charges(usage_by_edge_node(logs).drop("malformed"))
+
+
 def bill_lines(bill: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The five-line text report per bill row: by..., line_no, line."""
     lines = F.array(

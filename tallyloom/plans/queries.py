@@ -197,6 +197,17 @@ def cdn_bill_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.cdn_bill_two_stage(log_lines(spark, data_dir), fresh_folder(spark, "cdn_totals"))
 
 
+def bill_by_day_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-day bill counting each log line once: redelivered copies of a
+    file (same file and line_no, later log_id) are not billed again."""
+    logs = log_lines(spark, data_dir).select("log_id", "file", "line_no", "line")
+    return B.bill_by_day(A.first_deliveries(logs))
+
+
+def bill_by_edge_node(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.bill_by_edge_node(log_lines(spark, data_dir))
+
+
 def bill_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.bill_report_lines(log_lines(spark, data_dir))
 
