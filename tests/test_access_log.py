@@ -1,4 +1,7 @@
-"""Host, domain, size and time rules on small hand-made log lines."""
+"""Host, domain, size and time rules on small hand-made log lines.
+
+All log lines here are made up for the tests.
+"""
 
 import datetime
 

@@ -1,4 +1,7 @@
-"""Usage totals, totals files and bills."""
+"""Usage totals, totals files and bills.
+
+All log lines and totals files here are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,7 @@
-"""Standalone jobs over text files in a fresh folder."""
+"""Standalone jobs over text files in a fresh folder.
+
+All texts and log lines here are made up for the tests.
+"""
 
 import glob
 import os

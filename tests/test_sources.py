@@ -1,4 +1,7 @@
-"""Text sources and sinks round-trip through fresh folders."""
+"""Text sources and sinks round-trip through fresh folders.
+
+All file contents here are made up for the tests.
+"""
 
 import glob
 import gzip

@@ -1,4 +1,7 @@
-"""Streams and incremental tables: restarts neither lose nor repeat rows."""
+"""Streams and incremental tables: restarts neither lose nor repeat rows.
+
+All log lines here are made up for the tests.
+"""
 
 import datetime
 
@@ -40,13 +43,22 @@ def test_stream_restart_matches_batch(spark, scratch_dir):
     second = _log_rows(100, 40, "cdn-logs/e1/access-2026110110.log", 10, t + datetime.timedelta(hours=30))
     second += _log_rows(200, 10, "cdn-logs/e2/access-2026110111.log", 11, t + datetime.timedelta(hours=1))
     _write_part(spark, data, "part=1", first)
-    stream = lambda: stream_table(spark, data, "log_lines", LOG_COLUMNS, max_files_per_trigger=1)
-    jobs = lambda: (R.usage_totals_job(stream(), state) + R.domain_counts_job(stream(), state)
-                    + R.hourly_usage_job(stream(), state) + R.daily_bill_job(stream(), state))
-    R.wait_all(jobs())
+
+    def stream():
+        return stream_table(spark, data, "log_lines", LOG_COLUMNS, max_files_per_trigger=1)
+
+    def run_jobs():
+        R.wait_all(
+            R.usage_totals_job(stream(), state)
+            + R.domain_counts_job(stream(), state)
+            + R.hourly_usage_job(stream(), state)
+            + R.daily_bill_job(stream(), state)
+        )
+
+    run_jobs()
     _write_part(spark, data, "part=2", second)
-    R.wait_all(jobs())
-    R.wait_all(jobs())  # nothing new: a rerun changes nothing
+    run_jobs()
+    run_jobs()  # nothing new: a rerun changes nothing
 
     batch = spark.createDataFrame(first + second, LOG_SCHEMA)
     assert R.usage_totals_view(spark, state).collect() == B.cdn_usage(batch).collect()
@@ -106,10 +118,9 @@ def test_ingest_dedupes_and_quarantines(spark, scratch_dir):
     first = _log_rows(1, 20, "cdn-logs/e1/access-2026110110.log", 10, t)
     again = _log_rows(100, 20, "cdn-logs/e1/access-2026110110.log", 10, t + datetime.timedelta(hours=5))
     _write_part(spark, data, "part=1", first)
-    stream = lambda: stream_table(spark, data, "log_lines", LOG_COLUMNS)
-    I.ingest_job(stream(), state).awaitTermination()
+    I.ingest_job(stream_table(spark, data, "log_lines", LOG_COLUMNS), state).awaitTermination()
     _write_part(spark, data, "part=2", again)
-    I.ingest_job(stream(), state).awaitTermination()
+    I.ingest_job(stream_table(spark, data, "log_lines", LOG_COLUMNS), state).awaitTermination()
     table = I.requests_table(spark, state)
     assert table.count() == 21
     assert table.agg(F.max("log_id")).first()[0] == 21

@@ -1,4 +1,7 @@
-"""Word statistics on small hand-made lines."""
+"""Word statistics on small hand-made lines.
+
+All texts here are made up for the tests.
+"""
 
 from pyspark.sql import functions as F
 
