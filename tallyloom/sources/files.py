@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line: file, line. LF, CR and CRLF end a line."""
+    """One row per line: file, line. LF, CR and CRLF end a line; bytes that
+    are not valid UTF-8 become U+FFFD, so every later rule sees real text."""
     raw = spark.read.option("recursiveFileLookup", "true").text(path)
-    return raw.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    return raw.select(F.col("_metadata.file_path").alias("file"), F.make_valid_utf8("value").alias("line"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
