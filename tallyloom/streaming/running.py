@@ -7,9 +7,9 @@ stopped job restarts where it left off without losing or repeating rows.
 Rows a job cannot use (malformed sizes, late lines) go to side tables
 through Spark's exactly-once file sink instead of failing the stream.
 
-Layout under a job's state folder: ``<name>/checkpoint`` and
-``<name>/changes`` per aggregation, ``<name>/rows`` and ``<name>/checkpoint``
-per side table.
+Layout under a job's state folder: ``<name>/checkpoint`` plus the
+change-log table's folders (``changes``, ``compacted``, ``compactions``) per
+aggregation, ``<name>/rows`` and ``<name>/checkpoint`` per side table.
 """
 
 from __future__ import annotations
@@ -35,13 +35,19 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 
 def start_changelog(
-    agg: DataFrame, state_dir: str, name: str, available_now: bool = True, interval: str | None = None
+    agg: DataFrame,
+    state_dir: str,
+    name: str,
+    keys: Sequence[str] = (),
+    available_now: bool = True,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Run an aggregation in update mode into ``<state_dir>/<name>/changes``."""
+    """Run an aggregation on ``keys`` in update mode into the change-log
+    table ``<state_dir>/<name>``, compacting it now and then."""
     writer = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", f"{state_dir}/{name}/checkpoint")
-        .foreachBatch(append_changes(f"{state_dir}/{name}/changes"))
+        .foreachBatch(append_changes(f"{state_dir}/{name}", list(keys)))
     )
     return _trigger(writer, available_now, interval).start()
 
@@ -82,14 +88,14 @@ def usage_totals_job(logs: DataFrame, state_dir: str, **trigger) -> list[Streami
     )
     bad = sizes.where(F.col("bytes").isNull()).select("log_id", "line")
     return [
-        start_changelog(totals, state_dir, "usage", **trigger),
+        start_changelog(totals, state_dir, "usage", [], **trigger),
         start_side_table(bad, state_dir, "malformed", **trigger),
     ]
 
 
 def usage_totals_view(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current totals as (metric, value) rows; zeros before any row."""
-    path = f"{state_dir}/usage/changes"
+    path = f"{state_dir}/usage"
     if has_changes(spark, path):
         wide = current_rows(spark, path, [])
     else:
@@ -107,22 +113,22 @@ def usage_totals_view(spark: SparkSession, state_dir: str) -> DataFrame:
 def domain_counts_job(logs: DataFrame, state_dir: str, **trigger) -> list[StreamingQuery]:
     """Running request counts of every client domain."""
     counts = with_domain(logs).groupBy("domain").agg(F.count(F.lit(1)).alias("cnt"))
-    return [start_changelog(counts, state_dir, "domains", **trigger)]
+    return [start_changelog(counts, state_dir, "domains", ["domain"], **trigger)]
 
 
 def top_domains_view(spark: SparkSession, state_dir: str, k: int = 5) -> DataFrame:
-    counts = current_rows(spark, f"{state_dir}/domains/changes", ["domain"])
+    counts = current_rows(spark, f"{state_dir}/domains", ["domain"])
     return top_k(counts, "domain", k).select("domain", "cnt", "rank")
 
 
 def word_counts_job(lines: DataFrame, state_dir: str, **trigger) -> list[StreamingQuery]:
     """Running occurrence counts of every letter word."""
     counts = letter_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    return [start_changelog(counts, state_dir, "words", **trigger)]
+    return [start_changelog(counts, state_dir, "words", ["word"], **trigger)]
 
 
 def word_counts_view(spark: SparkSession, state_dir: str) -> DataFrame:
-    return current_rows(spark, f"{state_dir}/words/changes", ["word"]).select("word", "cnt")
+    return current_rows(spark, f"{state_dir}/words", ["word"]).select("word", "cnt")
 
 
 # Usage by request time -----------------------------------------------------
@@ -155,7 +161,7 @@ def hourly_usage_job(logs: DataFrame, state_dir: str, limit_hours: int = 2, **tr
     )
     late = rows.where(F.col("late")).select("log_id", "file", "line_no", "hour_start", "request_time", "received_at")
     return [
-        start_changelog(hourly, state_dir, "hourly", **trigger),
+        start_changelog(hourly, state_dir, "hourly", ["hour_start"], **trigger),
         start_side_table(late, state_dir, "late", **trigger),
     ]
 
@@ -163,7 +169,7 @@ def hourly_usage_job(logs: DataFrame, state_dir: str, limit_hours: int = 2, **tr
 def hourly_usage_view(spark: SparkSession, state_dir: str, limit_hours: int = 2, closed_only: bool = False) -> DataFrame:
     """Current hourly usage. With ``closed_only``, only hours whose on-time
     window has passed (no later line can change bytes or requests)."""
-    hourly = current_rows(spark, f"{state_dir}/hourly/changes", ["hour_start"])
+    hourly = current_rows(spark, f"{state_dir}/hourly", ["hour_start"])
     if closed_only:
         seen = hourly.select(F.max("last_received")).scalar()
         deadline = F.col("hour_start") + F.expr(f"INTERVAL {int(limit_hours) + 1} HOURS")
@@ -179,9 +185,9 @@ def daily_bill_job(logs: DataFrame, state_dir: str, **trigger) -> list[Streaming
         .groupBy(L.utc_day("request_time").alias("day"))
         .agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("requests"))
     )
-    return [start_changelog(daily, state_dir, "daily", **trigger)]
+    return [start_changelog(daily, state_dir, "daily", ["day"], **trigger)]
 
 
 def daily_bill_view(spark: SparkSession, state_dir: str) -> DataFrame:
-    usage = current_rows(spark, f"{state_dir}/daily/changes", ["day"]).select("day", "bytes", "requests")
+    usage = current_rows(spark, f"{state_dir}/daily", ["day"]).select("day", "bytes", "requests")
     return with_charges(usage)

@@ -14,7 +14,7 @@ from tallyloom.sources.tables import stream_table, LOG_COLUMNS, TEXT_COLUMNS
 from tallyloom.streaming import ingest as I
 from tallyloom.streaming import running as R
 from tallyloom.streaming import upsert as U
-from tallyloom.streaming.changelog import append_changes, current_rows
+from tallyloom.streaming.changelog import append_changes, compact, current_rows, latest_compaction
 
 LOG_SCHEMA = "log_id bigint, file string, line_no bigint, received_at timestamp, line string"
 
@@ -87,12 +87,33 @@ def test_word_count_stream(spark, scratch_dir, make_lines):
 
 
 def test_replayed_micro_batch_is_ignored(spark, scratch_dir):
-    path = f"{scratch_dir}/changes"
-    write = append_changes(path)
+    table = f"{scratch_dir}/changes"
+    write = append_changes(table, compact_every=None)
     write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint"), 0)
     write(spark.createDataFrame([("a", 5)], "k string, v bigint"), 1)
     write(spark.createDataFrame([("a", 5)], "k string, v bigint"), 1)  # replay after a stop
-    assert {tuple(r) for r in current_rows(spark, path, ["k"]).collect()} == {("a", 5), ("b", 2)}
+    assert {tuple(r) for r in current_rows(spark, table, ["k"]).collect()} == {("a", 5), ("b", 2)}
+
+
+def test_compaction_keeps_the_current_rows(spark, scratch_dir):
+    table = f"{scratch_dir}/changes"
+    write = append_changes(table, ["k"], compact_every=2)
+    write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint"), 0)
+    write(spark.createDataFrame([("a", 5)], "k string, v bigint"), 1)
+    write(spark.createDataFrame([("c", 7)], "k string, v bigint"), 2)  # compacts up to 2
+    assert latest_compaction(spark, table)[0] == 2
+    write(spark.createDataFrame([("a", 5)], "k string, v bigint"), 1)  # late replay of a compacted batch
+    write(spark.createDataFrame([("b", 9)], "k string, v bigint"), 3)
+    assert {tuple(r) for r in current_rows(spark, table, ["k"]).collect()} == {("a", 5), ("b", 9), ("c", 7)}
+    assert compact(spark, table, ["k"]) == 3
+    assert {tuple(r) for r in current_rows(spark, table, ["k"]).collect()} == {("a", 5), ("b", 9), ("c", 7)}
+    plan = current_rows(spark, table, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert "micro_batch" in plan and "PartitionFilters" in plan
+    totals = f"{scratch_dir}/totals"
+    write_totals = append_changes(totals, [], compact_every=1)
+    for i in range(3):
+        write_totals(spark.createDataFrame([(10 * i, i)], "bytes bigint, requests bigint"), i)
+    assert tuple(current_rows(spark, totals, []).first()) == (20, 2)
 
 
 def test_upsert_in_runs_and_after_a_stop(spark, scratch_dir):
