@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions import logs as L
@@ -148,6 +148,40 @@ def bill_by_edge_node(logs: DataFrame) -> DataFrame:
     return with_charges(usage_by_edge_node(logs).drop("malformed"))
 
 
+def redelivery_overcharge_by_day(logs: DataFrame) -> DataFrame:
+    """Per UTC request day, what billing every row charges beyond billing
+    each log line once: the usage and cost of the redelivered copies.
+
+    A copy is any row of a (file, line_no) after the one with the smallest
+    log_id; one window over that high-cardinality key marks copies, so no
+    second pass or join is needed. Only days with a counted copy appear.
+    """
+    w = Window.partitionBy("file", "line_no").orderBy("log_id")
+    marked = logs.select(
+        "line", (F.row_number().over(w) > 1).alias("copy")
+    ).where(F.col("copy"))
+    extra = usage_by_day(marked.select("line"))
+    charged = with_charges(extra)
+    return charged.select(
+        "day",
+        F.col("bytes").alias("extra_bytes"),
+        F.col("requests").alias("extra_requests"),
+        F.col("total_cost").alias("extra_cost"),
+    )
+
+
+def usage_by_domain_and_status_class(logs: DataFrame) -> DataFrame:
+    """Bytes and requests per client domain and HTTP status class ('2xx',
+    '3xx', ...): where a disputed bill starts, errors versus served traffic."""
+    rows = logs.select(
+        L.domain(L.host("line")).alias("domain"),
+        L.status("line").alias("status"),
+        L.bytes_of("line").alias("bytes"),
+    ).where(F.col("domain").isNotNull() & F.col("status").isNotNull() & F.col("bytes").isNotNull())
+    keyed = rows.select("domain", F.concat(F.floor(F.col("status") / 100).cast("string"), F.lit("xx")).alias("status_class"), "bytes")
+    return sum_usage(keyed, ["domain", "status_class"]).select("domain", "status_class", "bytes", "requests")
+
+
 def bill_lines(bill: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The five-line text report per bill row: by..., line_no, line."""
     lines = F.array(

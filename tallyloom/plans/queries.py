@@ -204,6 +204,14 @@ def bill_by_day_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.bill_by_day(A.first_deliveries(logs))
 
 
+def redelivery_overcharge_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.redelivery_overcharge_by_day(log_lines(spark, data_dir))
+
+
+def usage_by_domain_and_status_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.usage_by_domain_and_status_class(log_lines(spark, data_dir))
+
+
 def bill_by_edge_node(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.bill_by_edge_node(log_lines(spark, data_dir))
 

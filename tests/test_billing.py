@@ -126,3 +126,15 @@ def test_two_stage_equals_one_pass(spark, make_logs, scratch_dir):
     assert saved == ["bytes\t4.159600647E9", "requests\t3.0"]
     with pytest.raises(Exception):
         B.cdn_bill_two_stage(logs, f"{scratch_dir}/totals")
+
+
+def test_redelivery_overcharge_and_status_class(spark, make_logs):
+    lines = ['x.org - - [01/Nov/2026:10:00:00 +0000] "GET /" 200 1000', 'x.org - - [01/Nov/2026:10:00:01 +0000] "GET /" 404 -']
+    first = make_logs(lines, start_id=1)
+    again = make_logs(lines, start_id=10)
+    got = [tuple(r) for r in B.redelivery_overcharge_by_day(first.union(again)).collect()]
+    assert len(got) == 1 and got[0][1:3] == (1000, 2)
+    assert got[0][3] == 1000 / 1024**3 * 0.08 + 2 * 0.001
+    assert B.redelivery_overcharge_by_day(first).count() == 0
+    classes = {(r["status_class"], r["bytes"], r["requests"]) for r in B.usage_by_domain_and_status_class(first).collect()}
+    assert classes == {("2xx", 1000, 1), ("4xx", 0, 1)}
