@@ -101,14 +101,21 @@ def approx_response_size_quantiles(
     )
 
 
-def approx_usage_from_sample(logs: DataFrame, fraction: float = 0.05, seed: int = 7) -> DataFrame:
+def approx_usage_from_sample(
+    logs: DataFrame, fraction: float = 0.05, seed: int = 7, key: Sequence[str] = ("log_id",)
+) -> DataFrame:
     """Whole-log bytes and requests estimated from a Bernoulli sample.
 
-    Estimates are sample totals divided by ``fraction``; the standard errors
-    are sqrt((1 - f) / f^2 * sum of squares over the sample).
+    A row is sampled when a hash of its ``key`` columns and ``seed`` falls
+    below ``fraction``: each row's inclusion is fixed whatever the row order
+    or partitioning, so a task rerun after a lost executor samples the same
+    rows. Estimates are sample totals divided by ``fraction``; the standard
+    errors are sqrt((1 - f) / f^2 * sum of squares over the sample).
     """
     f = float(fraction)
-    sample = logs.select("line").sample(withReplacement=False, fraction=f, seed=seed)
+    resolution = 1_000_000
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key], F.lit(int(seed))), F.lit(resolution))
+    sample = logs.where(bucket < F.lit(int(round(f * resolution)))).select("line")
     sizes = sample.select(L.bytes_of("line").alias("bytes"))
     agg = sizes.agg(
         F.count(F.lit(1)).alias("sampled_lines"),

@@ -105,3 +105,10 @@ def test_usage_from_sample_is_near_truth(spark, sf_dir):
     truth = Q.cdn_bill(spark, sf_dir).first()
     assert abs(est["est_requests"] - truth["requests"]) <= 5 * est["requests_stderr"] + 1
     assert abs(est["est_bytes"] - truth["bytes"]) <= 5 * est["bytes_stderr"] + 1
+
+
+def test_sample_does_not_depend_on_partitioning(spark, sf_dir):
+    from tallyloom.operators import approx as X
+
+    logs = log_lines(spark, sf_dir)
+    assert X.approx_usage_from_sample(logs).first() == X.approx_usage_from_sample(logs.repartition(3)).first()
