@@ -121,7 +121,11 @@ def approx_usage_from_sample(
         F.count(F.lit(1)).alias("sampled_lines"),
         F.count("bytes").alias("sampled_requests"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("double").alias("sb"),
-        F.coalesce(F.sum(F.col("bytes").cast("double") ** 2), F.lit(0.0)).alias("sb2"),
+        # Squares summed exactly as decimals, so the result does not depend
+        # on the order in which tasks add them up.
+        F.coalesce(F.sum(F.col("bytes").cast("decimal(38,0)") * F.col("bytes").cast("decimal(38,0)")), F.lit(0))
+        .cast("double")
+        .alias("sb2"),
     )
     scale = (1.0 - f) / (f * f)
     return agg.select(
