@@ -74,3 +74,13 @@ def test_report_runs_supersede_without_deleting(spark, scratch_dir):
     write_report_run(new, f"{scratch_dir}/r", "line", ["line_no"], by=["domain"])
     assert glob.glob(f"{first}/domain=x.org/part-*")
     assert [tuple(r) for r in latest_report_run(spark, f"{scratch_dir}/r").select("domain", "line").collect()] == [("y.org", "new")]
+
+
+def test_spread_only_touches_under_split_scans(spark, scratch_dir):
+    from tallyloom.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.range(100).coalesce(1)
+    assert spread(small, ["id"]).rdd.getNumPartitions() == cores
+    wide = spark.range(100).repartition(cores + 2)
+    assert spread(wide, ["id"]) is wide
