@@ -6,7 +6,8 @@ result as plain text to a single file in the output folder, which must not
 exist yet. Lines a job cannot read are counted, optionally written to a
 ``--malformed`` table with their file and text, and never fail the job.
 Report jobs publish a new run under the output folder instead, which
-supersedes earlier runs. A one-line JSON summary goes to standard output.
+supersedes earlier runs; ``bill-from-totals`` writes a Parquet table of one
+bill per totals file. A one-line JSON summary goes to standard output.
 """
 
 from __future__ import annotations
@@ -58,13 +59,11 @@ def run(spark: SparkSession, job: str, src: str, dst: str, k: int | None = None,
         summary["output"] = write_report_run(totals, dst, "line", ["line_no"], by=["day"])
         summary["malformed"] = _set_apart(lines.where(~L.size_ok("line")), malformed)
     elif job == "bill-from-totals":
+        # One bill per totals file, and there can be very many files: a
+        # Parquet table written by all tasks, not a single text file.
         bills = B.bill_from_totals(read_numbered_lines(spark, src))
-        text = bills.select(
-            "file",
-            F.concat_ws("\t", "file", F.col("ok").cast("string"), *[F.col(c).cast("string") for c in B.BILL_COLUMNS]).alias("line"),
-        )
-        write_single_file(text, dst, "line", ["file"])
-        summary["malformed_files"] = bills.where(~F.col("ok")).count()
+        bills.write.mode("errorifexists").parquet(dst)
+        summary["malformed_files"] = spark.read.parquet(dst).where(~F.col("ok")).count()
     else:
         raise ValueError(f"unknown job {job!r}")
     return summary

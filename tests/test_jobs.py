@@ -54,3 +54,12 @@ def test_daily_totals_files_and_quarantine(spark, scratch_dir, make_logs):
     A.write_quarantine(make_logs(["ok 1", "bad x"]), f"{scratch_dir}/q")
     rows = spark.read.parquet(f"{scratch_dir}/q").collect()
     assert [(r["log_id"], r["reason"], r["line"]) for r in rows] == [(2, "bad_size", "bad x")]
+
+
+def test_bill_from_totals_job(spark, scratch_dir):
+    _write(f"{scratch_dir}/usage/d1/2026-11-01/part-r-00000", "bytes\t1073741824.0\nrequests\t1000.0\n")
+    _write(f"{scratch_dir}/usage/d1/2026-11-02/part-r-00000", "bytes 1 2\n")
+    s = jobs.run(spark, "bill-from-totals", f"{scratch_dir}/usage", f"{scratch_dir}/bills")
+    assert s["malformed_files"] == 1
+    bills = {r["file"].split("/")[-2]: r for r in spark.read.parquet(f"{scratch_dir}/bills").collect()}
+    assert bills["2026-11-01"]["total_cost"] == 0.08 + 1.0 and bills["2026-11-02"]["ok"] is False
