@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import logs as L
 from tallyloom.functions.text import starts_with_letter
-from tallyloom.operators.aggregate import count_by, top_k, top_k_per_group, truncated_combine
-from tallyloom.operators.words import combiner_loss
+from tallyloom.operators.aggregate import combiner_loss, count_by, top_k, top_k_per_group, truncated_combine
 
 
 def parse_log_lines(logs: DataFrame) -> DataFrame:

@@ -83,3 +83,36 @@ def fill_missing_keys(
         .select(F.col(key), F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value))
         .orderBy(key)
     )
+
+
+def combiner_loss(
+    per_split: DataFrame, split: str, key: str, k: int
+) -> DataFrame:
+    """Exact versus truncated-combiner counts for keys in either top k.
+
+    ``per_split`` holds (split, key, cnt). Both sides come from it, so the
+    raw input is read once; the candidate set is at most 2k keys, which is
+    the only side ever broadcast.
+    """
+    exact = per_split.groupBy(key).agg(F.sum("cnt").alias("exact_cnt"))
+    combined = truncated_combine(per_split, split, key, k).withColumnRenamed("cnt", "combined_cnt")
+    exact_top = top_k(exact, key, k, measure="exact_cnt").select(key, F.lit(True).alias("in_exact_top"))
+    combined_top = top_k(combined, key, k, measure="combined_cnt").select(
+        key, F.lit(True).alias("in_combined_top")
+    )
+    candidates = exact_top.join(combined_top, key, "full")
+    return (
+        F.broadcast(candidates)
+        .join(exact, key, "left")
+        .join(combined, key, "left")
+        .select(
+            key,
+            F.coalesce("exact_cnt", F.lit(0)).cast("bigint").alias("exact_cnt"),
+            F.coalesce("combined_cnt", F.lit(0)).cast("bigint").alias("combined_cnt"),
+            (F.coalesce("exact_cnt", F.lit(0)) - F.coalesce("combined_cnt", F.lit(0)))
+            .cast("bigint")
+            .alias("lost"),
+            F.coalesce("in_exact_top", F.lit(False)).alias("in_exact_top"),
+            F.coalesce("in_combined_top", F.lit(False)).alias("in_combined_top"),
+        )
+    )

@@ -63,3 +63,14 @@ def test_bill_from_totals_job(spark, scratch_dir):
     assert s["malformed_files"] == 1
     bills = {r["file"].split("/")[-2]: r for r in spark.read.parquet(f"{scratch_dir}/bills").collect()}
     assert bills["2026-11-01"]["total_cost"] == 0.08 + 1.0 and bills["2026-11-02"]["ok"] is False
+
+
+def test_command_line(spark, scratch_dir, capsys):
+    import json
+
+    _write(f"{scratch_dir}/in/a.txt", "b a b\n")
+    assert jobs.main(["top-words", f"{scratch_dir}/in", f"{scratch_dir}/out", "--k", "1"]) == 0
+    assert json.loads(capsys.readouterr().out.strip())["job"] == "top-words"
+    assert _out(f"{scratch_dir}/out") == ["b\t2"]
+    with pytest.raises(SystemExit):
+        jobs.main(["no-such-job", "x", "y"])
