@@ -292,6 +292,14 @@ def bill_from_totals(totals: DataFrame) -> DataFrame:
     return with_charges(latest_totals(parse_totals_lines(totals)))
 
 
+def bill_report_from_totals(totals: DataFrame) -> DataFrame:
+    """The five-line report of each well-formed saved totals file: file,
+    line_no, line. Malformed files get no report (see
+    :func:`malformed_totals_files`)."""
+    bills = bill_from_totals(totals).where(F.col("ok"))
+    return bill_lines(bills, by=["file"])
+
+
 def malformed_totals_files(totals: DataFrame) -> DataFrame:
     """Totals files that cannot be read, listed apart from the bill."""
     return latest_totals(parse_totals_lines(totals)).where(~F.col("ok")).select("file")

@@ -291,6 +291,10 @@ def bill_from_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.bill_from_totals(totals_lines(spark, data_dir))
 
 
+def bill_report_from_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.bill_report_from_totals(totals_lines(spark, data_dir))
+
+
 def monthly_bill_per_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.monthly_bill_per_distribution(totals_lines(spark, data_dir))
 

@@ -138,3 +138,21 @@ def test_redelivery_overcharge_and_status_class(spark, make_logs):
     assert B.redelivery_overcharge_by_day(first).count() == 0
     classes = {(r["status_class"], r["bytes"], r["requests"]) for r in B.usage_by_domain_and_status_class(first).collect()}
     assert classes == {("2xx", 1000, 1), ("4xx", 0, 1)}
+
+
+def test_report_from_totals_files(spark):
+    rows = [
+        ("usage/d1/2026-11-01/part-r-00000", 1, "bytes\t1.0"),
+        ("usage/d1/2026-11-01/part-r-00000", 2, "requests\t1500.0"),
+        ("usage/d1/2026-11-01/part-r-00000", 3, "bytes\t3.221225472E9"),
+        ("usage/d1/2026-11-02/part-r-00000", 1, "bytes 1 2"),
+    ]
+    totals = spark.createDataFrame(rows, "file string, line_no bigint, line string")
+    report = [(r["file"][-22:-12], r["line"]) for r in B.bill_report_from_totals(totals).orderBy("file", "line_no").collect()]
+    assert [line for _, line in report] == [
+        "Total GB transferred: 3.00 GB",
+        "Price for data transferred: 0.24 EUR",
+        "Total requests made: 1500",
+        "Price for requests: 1.50 EUR",
+        "Total CDN cost: 1.74 EUR",
+    ]
