@@ -346,7 +346,7 @@ def daily_usage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     state = fresh_folder(spark, "daily_usage_upsert")
     lines = R.counted_lines(log_lines(spark, data_dir), keep=["received_at"])
     rows = lines.groupBy(
-        F.date_trunc("hour", "received_at").alias("batch"), L.utc_day("request_time").alias("day")
+        L.utc_hour_start("received_at").alias("batch"), L.utc_day("request_time").alias("day")
     ).agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("requests"))
     U.merge_all(spark, state, rows, "batch", ["day"], ["bytes", "requests"], BATCHES_PER_RUN)
     table = U.read_current(spark, state)

@@ -112,3 +112,19 @@ def test_sample_does_not_depend_on_partitioning(spark, sf_dir):
 
     logs = log_lines(spark, sf_dir)
     assert X.approx_usage_from_sample(logs).first() == X.approx_usage_from_sample(logs.repartition(3)).first()
+
+
+@pytest.mark.parametrize("name", ["usage_by_day", "top_domains_per_day", "late_log_lines", "daily_usage_upsert", "usage_by_hour"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf_dir, name):
+    def run():
+        df = getattr(Q, name)(spark, sf_dir)
+        cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+        return _rows(df.select(*cols).collect())
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert shifted == run()
