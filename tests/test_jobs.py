@@ -74,3 +74,17 @@ def test_command_line(spark, scratch_dir, capsys):
     assert _out(f"{scratch_dir}/out") == ["b\t2"]
     with pytest.raises(SystemExit):
         jobs.main(["no-such-job", "x", "y"])
+
+
+def test_bill_report_per_domain_job(spark, scratch_dir):
+    _write(f"{scratch_dir}/logs/a.log", "a.x.org - - x 200 1073741824\nb.y.org - - x 200 -\n10.0.0.1 - - x 200 5\n")
+    s = jobs.run(spark, "bill-report-per-domain", f"{scratch_dir}/logs", f"{scratch_dir}/reports")
+    assert _out(f"{s['output']}/domain=x.org") == [
+        "Total GB transferred: 1.00 GB",
+        "Price for data transferred: 0.08 EUR",
+        "Total requests made: 1",
+        "Price for requests: 0.00 EUR",
+        "Total CDN cost: 0.08 EUR",
+    ]
+    assert _out(f"{s['output']}/domain=y.org")[2] == "Total requests made: 1"
+    assert not glob.glob(f"{s['output']}/domain=10*")
