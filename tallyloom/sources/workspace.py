@@ -8,25 +8,19 @@ or of the driver machine.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder.
+    """The session's checkpoint folder, which must be configured.
 
-    On a cluster the setting must name a shared folder, and a missing one
-    is an error. A local-mode session without one (a single machine, as in
-    tests and notebooks) gets a fresh local folder as its checkpoint folder.
+    On a cluster it has to be a folder that all machines share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyloom-"))
-        root = spark.sparkContext.getCheckpointDir()
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
     return root.rstrip("/")
 
 
