@@ -1,9 +1,9 @@
 """Connected components of a graph held as an edge table.
 
 Edges are re-linked in passes (alternating "large star" and "small star")
-until each component is one star around its smallest node. A pass is two
+until each component is one star around its smallest node. A pass is a few
 aggregates and two joins over the edges; the number of passes grows with the
-logarithm of the longest chain. Only two totals per pass reach the driver.
+logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -22,13 +22,17 @@ def components(edges: DataFrame) -> DataFrame:
     have no row, nor have nodes without a link.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    before = None
     while True:
         edges = staged(_small_star(_large_star(edges)), "components")
-        seen = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == before:
+        if _unfinished(edges).isEmpty():
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = seen
+
+
+def _unfinished(edges: DataFrame) -> DataFrame:
+    """Nodes that link to several smaller ones, or to a smaller and a larger one."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

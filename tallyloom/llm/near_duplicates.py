@@ -27,10 +27,11 @@ from tallyloom.llm.staging import staged
 from tallyloom.llm.words import shingle_hashes, word_hashes
 
 #: Values per band and bands. Two sets of similarity 0.8 share no bucket with
-#: a chance of (1 - 0.8^5)^40, one in eight million.
-ROWS, BANDS = 5, 40
+#: a chance of (1 - 0.8^8)^64, eight in a million; sets of similarity 0.4, such
+#: as texts with one long passage in common, share one with a chance of 4%.
+ROWS, BANDS = 8, 64
 #: Pivots that a bucket offers in its first round; later rounds offer more.
-PIVOTS, PIVOT_GROWTH = 1, 4
+PIVOTS, PIVOT_GROWTH = 1, 16
 
 _PROFILE = "n_shingles bigint, set_hash binary, bands array<bigint>"
 
@@ -41,10 +42,14 @@ def shingle_set(text: bytes | None, size: int) -> np.ndarray:
 
 
 def min_max_signature(shingles: np.ndarray, multipliers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Smallest and largest value of a non-empty set under each hash function."""
+    """Smallest and largest value of a non-empty set under each hash function.
+
+    The functions are linear in the upper 32 bits of the shingle hashes.
+    """
     low, high = None, None
-    for i in range(0, len(shingles), 512):  # blocks that fit the processor's cache
-        values = np.multiply.outer(multipliers, shingles[i : i + 512]) + offsets[:, None]
+    keys = (shingles >> np.uint64(32)).astype(np.uint32)
+    for i in range(0, len(keys), 512):  # blocks that fit the processor's cache
+        values = np.multiply.outer(multipliers, keys[i : i + 512]) + offsets[:, None]
         block_low, block_high = values.min(axis=1), values.max(axis=1)
         low = block_low if low is None else np.minimum(low, block_low)
         high = block_high if high is None else np.maximum(high, block_high)
@@ -54,8 +59,8 @@ def min_max_signature(shingles: np.ndarray, multipliers: np.ndarray, offsets: np
 def _profiles(text: Column, size: int) -> Column:
     random = np.random.default_rng(20)
     functions = ROWS * BANDS // 2
-    multipliers = random.integers(0, 2**63, functions, np.uint64) * np.uint64(2) + np.uint64(1)
-    offsets = random.integers(0, 2**63, functions, np.uint64)
+    multipliers = random.integers(0, 2**32, functions, np.uint32) | np.uint32(1)
+    offsets = random.integers(0, 2**32, functions, np.uint32)
     places = random.permutation(2 * functions)  # a function's two values go to different bands
 
     @F.pandas_udf(_PROFILE)
@@ -146,7 +151,8 @@ def _linked(docs: DataFrame, profiles: DataFrame, copies: DataFrame, shingle_wor
             .select("a", "b")
         )
         links = staged(confirmed, "links")
-        groups = components(links.union(groups.select("node", "component")))
+        if not links.isEmpty():
+            groups = components(links.union(groups.select("node", "component")))
         done = chosen.select("bucket", F.col("pivot.doc_id").alias("doc_id"))
         left = members.drop("component").join(done, ["bucket", "doc_id"], "left_anti")
         left = left.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
