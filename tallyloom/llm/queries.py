@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm import near_duplicates as near
+from tallyloom.llm.line_dedup import drop_repeated_lines
 from tallyloom.llm.mixing import sample_mix, source_targets
 from tallyloom.llm.packing import pack_documents
 from tallyloom.llm.quality import judge_quality
+from tallyloom.llm.sharding import assign_shards
+from tallyloom.llm.token_counts import count_tokens, rank_scores
 from tallyloom.llm.toxicity import score_toxicity
 from tallyloom.llm.url_filter import judge_urls, page_outcomes
 from tallyloom.llm.vector_search import fixed_point, top_matches
@@ -35,11 +38,23 @@ def mix_by_weight(docs: DataFrame) -> DataFrame:
     return sample_mix(docs, source_targets(sizes, cycle=(5, 2, 1), most_copies=3), word_count(F.col("text")))
 
 
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard of every document, out of 256."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id")
+    return assign_shards(docs, [f"shard-{i:04d}" for i in range(256)], F.col("doc_id"))
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents pass the quality rules, cutoffs calibrated per language."""
     return judge_quality(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
 
 
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without passages that earlier documents have."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return drop_repeated_lines(docs)
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place of every document's tokens in sequences of 2048."""
     return pack_documents(_table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -50,6 +65,15 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near.near_duplicates(_table(spark, sf_dir, "documents"), shingle_words=2, percent=80)
 
 
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Unigram token count of every document, for the pieces of a public vocabulary."""
+    from sentencepiece import SentencePieceProcessor
+
+    vocabulary = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    usable = [i for i in range(len(vocabulary)) if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))]
+    return count_tokens(_table(spark, sf_dir, "documents"), rank_scores([vocabulary.id_to_piece(i) for i in usable]))
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block every crawled page by rule or host reputation."""
     pages = _table(spark, sf_dir, "pages")
