@@ -67,15 +67,14 @@ def host_reputation(hosts: DataFrame, limit: float, confidence: float) -> DataFr
     """
     labels = F.split("host", r"\.")
     levels = hosts.withColumns({"suffix": F.element_at(labels, -1), "domain": F.array_join(F.slice(F.reverse(labels), 1, 2), ".")})
-    overall = F.try_divide(F.sum("n_bad") + 1, F.sum("n_pages") + 2)
-    rate = F.lit(hosts.agg(overall).first()[0])
+    pages, bad = hosts.agg(F.coalesce(F.sum("n_pages"), F.lit(0)), F.coalesce(F.sum("n_bad"), F.lit(0))).first()
     known = None
     for level, parent in (("suffix", None), ("domain", "suffix"), ("host", "domain")):
         groups = levels.groupBy(*filter(None, [level, parent])).agg(F.sum("n_pages").alias("n_pages"), F.sum("n_bad").alias("n_bad"))
-        groups = groups.join(known, parent) if parent else groups.withColumn("prior", rate)
-        strength = _prior_strength(groups)
+        groups = groups.join(known, parent) if parent else groups.withColumns({"prior": F.lit((bad + 1) / (pages + 2)), "known": F.lit(pages + 2.0)})
+        strength = F.least(F.lit(_prior_strength(groups)), "known")  # a parent counts for no more than is known of it
         groups = groups.withColumns({"a": F.col("prior") * strength + F.col("n_bad"), "b": (1 - F.col("prior")) * strength + F.col("n_pages") - F.col("n_bad")})
-        known = groups.select(level, (F.col("a") / (F.col("a") + F.col("b"))).alias("prior"))
+        known = groups.select(level, (F.col("a") / (F.col("a") + F.col("b"))).alias("prior"), (F.col("a") + F.col("b")).alias("known"))
 
     @F.pandas_udf("boolean")
     def exceeds(a: pd.Series, b: pd.Series) -> pd.Series:
