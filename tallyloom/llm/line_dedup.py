@@ -89,7 +89,7 @@ def drop_repeated_lines(docs: DataFrame, run_words: int = 40, sure_words: int =
     removed = staged(runs.groupBy("doc_id").agg(F.array_distinct(numbers).alias("_removed")), "repeated-lines")
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_removed", i))
     return (
-        docs.join(removed, "doc_id", "left")
+        docs.join(removed.hint("merge"), "doc_id", "left")  # grows with the corpus, so never sent whole to a task
         .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
         .withColumn("lines_removed", F.coalesce(F.size("_removed"), F.lit(0)))
         .select(*docs.columns, "lines_removed")

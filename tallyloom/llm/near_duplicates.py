@@ -132,7 +132,7 @@ def _linked(docs: DataFrame, profiles: DataFrame, copies: DataFrame, shingle_wor
         entries.join(shared, "bucket", "left_semi").select("bucket", "doc_id", "n_shingles", F.col("doc_id").alias("component")), "buckets"
     )
     sets = staged(
-        docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", _sets(F.col("text"), shingle_words).alias("set")),
+        docs.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").select("doc_id", _sets(F.col("text"), shingle_words).alias("set")),
         "shingle-sets",
     )
     none = members.select(F.col("doc_id").alias("node"), "component").limit(0)

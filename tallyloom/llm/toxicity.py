@@ -81,26 +81,24 @@ def fit(examples: Iterator[tuple[bytes | None, int]], settings: Ftrl) -> tuple[n
     return slots, final[slots]
 
 
-def train(labelled: DataFrame, label: str = "toxic", settings: Ftrl = Ftrl()) -> pd.DataFrame:
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", settings: Ftrl = Ftrl()) -> pd.DataFrame:
     """Weights (columns slot, weight) learnt from labelled texts.
 
-    ``labelled`` needs doc_id, text and a 0/1 label; other labels, nulls
-    included, are left out. One task reads the texts, at most
-    ``settings.max_rows`` of them, as a stream.
+    ``docs`` needs doc_id and text, ``labels`` doc_id and a 0/1 label; other
+    labels, nulls included, are left out. At most ``settings.max_rows`` labels
+    are used and sent to all tasks, so the corpus is not shuffled; one task
+    then reads their texts as a stream.
     """
-    order = F.xxhash64("doc_id", "text")
-    chosen = (
-        labelled.where(F.col(label).isin(0, 1))
-        .select(F.col("text").cast("binary").alias("text"), F.col(label).cast("int").alias("label"), order.alias("place"))
-        .orderBy("place")
-        .limit(settings.max_rows)
-    )
+    place = F.xxhash64("doc_id")
+    usable = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
+    few = usable.orderBy(place, "doc_id", "label").limit(settings.max_rows)
+    chosen = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(few), "doc_id")
 
     def fit_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         slots, weights = fit((pair for b in batches for pair in zip(b.text, b.label, strict=True)), settings)
         yield pd.DataFrame({"slot": slots, "weight": weights})
 
-    return chosen.coalesce(1).sortWithinPartitions("place").mapInPandas(fit_all, "slot bigint, weight double").toPandas()
+    return chosen.repartition(1).sortWithinPartitions(place, "doc_id", "text").mapInPandas(fit_all, "slot bigint, weight double").toPandas()
 
 
 def toxicity(text: Column, weights: pd.DataFrame) -> Column:
@@ -134,6 +132,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Ftrl = Ftrl())
     Without labels every score is 0.5.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    learnt = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where(~held_out), "doc_id")
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), train(learnt, "toxic", settings)).alias("score"))
+    weights = train(docs, labels.where(~held_out), "toxic", settings)
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
