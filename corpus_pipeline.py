@@ -23,8 +23,7 @@ from tallyloom.llm.toxicity import toxicity, train
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below 0.5, learnt from all labelled ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    weights = train(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return docs.where(toxicity(F.col("text"), weights) < 0.5)
+    return docs.where(toxicity(F.col("text"), train(docs, labels)) < 0.5)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles."""
     copies = near_duplicates(docs, shingle_words=5, percent=80).where("not kept").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    named = docs.where("doc_id is not null").join(copies.hint("merge"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return named.unionByName(docs.where("doc_id is null")).select(*docs.columns)
 
 
@@ -45,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents left out, kept or repeated so that sources meet their weights."""
     copies = mix_by_weight(docs).where("copies > 0").select("doc_id", "copies")
     repeats = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return docs.join(copies, "doc_id").withColumn("_copy", repeats).select(*docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id").withColumn("_copy", repeats).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
