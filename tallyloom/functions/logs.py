@@ -56,9 +56,10 @@ def size_field(line: Column | str) -> Column:
 
 
 def size_ok(line: Column | str) -> Column:
-    """The size check: the last field is '-' or a signed ASCII integer that
-    fits in 64 bits. False for a null line."""
-    return bytes_of(line).isNotNull()
+    """The size check: the last field is '-' or a signed ASCII integer of
+    any length. False for a null line."""
+    f = size_field(line)
+    return F.coalesce((f == "-") | f.rlike(SIZE_DIGITS_PATTERN), F.lit(False))
 
 
 def bytes_of(line: Column | str) -> Column:

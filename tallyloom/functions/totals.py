@@ -18,7 +18,7 @@ WHITESPACE_CLASS = (
 )
 
 # A number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

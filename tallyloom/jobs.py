@@ -23,7 +23,7 @@ from tallyloom.functions import logs as L
 from tallyloom.operators import access_log as A
 from tallyloom.operators import billing as B
 from tallyloom.operators import words as W
-from tallyloom.sources.files import read_lines, read_numbered_lines, write_pairs, write_report_run, write_single_file
+from tallyloom.sources.files import newest_runs, read_lines, read_numbered_lines, write_pairs, write_report_run, write_single_file
 
 
 def _set_apart(bad: DataFrame, path: str | None) -> int:
@@ -47,23 +47,26 @@ def run(spark: SparkSession, job: str, src: str, dst: str, k: int | None = None,
         summary["malformed"] = _set_apart(lines.where(~L.host_present("line")), malformed)
     elif job == "cdn-usage":
         write_single_file(B.cdn_usage_totals_file(lines), dst, "line", ["line_no"])
-        summary["malformed"] = _set_apart(lines.where(~L.size_ok("line")), malformed)
+        summary["malformed"] = _set_apart(lines.where(L.bytes_of("line").isNull()), malformed)
     elif job == "bill-report":
         summary["output"] = write_report_run(B.bill_report_lines(lines), dst, "line", ["line_no"])
-        summary["malformed"] = _set_apart(lines.where(~L.size_ok("line")), malformed)
+        summary["malformed"] = _set_apart(lines.where(L.bytes_of("line").isNull()), malformed)
     elif job == "bill-report-per-domain":
         report = B.bill_report_per_domain(lines)
         summary["output"] = write_report_run(report, dst, "line", ["line_no"], by=["domain"])
     elif job == "daily-totals-files":
         totals = B.daily_totals_files(lines)
         summary["output"] = write_report_run(totals, dst, "line", ["line_no"], by=["day"])
-        summary["malformed"] = _set_apart(lines.where(~L.size_ok("line")), malformed)
+        summary["malformed"] = _set_apart(lines.where(L.bytes_of("line").isNull()), malformed)
     elif job == "bill-from-totals":
         # One bill per totals file, and there can be very many files: a
         # Parquet table written by all tasks, not a single text file.
-        bills = B.bill_from_totals(read_numbered_lines(spark, src))
+        bills = B.bill_from_totals(newest_runs(read_numbered_lines(spark, src)))
         bills.write.mode("errorifexists").parquet(dst)
         summary["malformed_files"] = spark.read.parquet(dst).where(~F.col("ok")).count()
+    elif job == "bill-report-from-totals":
+        report = B.bill_report_from_totals(newest_runs(read_numbered_lines(spark, src)))
+        summary["output"] = write_report_run(report, dst, "line", ["line_no"], by=["file"])
     else:
         raise ValueError(f"unknown job {job!r}")
     return summary
@@ -72,6 +75,7 @@ def run(spark: SparkSession, job: str, src: str, dst: str, k: int | None = None,
 JOBS = [
     "top-words", "top-words-split-combined", "word-length-counts", "top-domains", "top-domains-split-combined",
     "cdn-usage", "bill-report", "bill-report-per-domain", "daily-totals-files", "bill-from-totals",
+    "bill-report-from-totals",
 ]
 
 

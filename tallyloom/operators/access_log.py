@@ -10,7 +10,7 @@ counts as a request from its host.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions import logs as L
@@ -126,11 +126,12 @@ def first_deliveries(logs: DataFrame) -> DataFrame:
     """One row per (file, line_no): the delivery with the smallest log_id.
 
     Deliveries of one line share (file, line_no), a high-cardinality key, so
-    the shuffle spreads evenly; ``row_number() = 1`` becomes a group limit
-    that keeps one row per key inside each task before the exchange.
+    the shuffle spreads evenly. Parse first and pass only the parsed columns
+    where the raw line is not needed: whatever is here is shuffled.
     """
-    w = Window.partitionBy("file", "line_no").orderBy("log_id")
-    return logs.withColumn("_delivery", F.row_number().over(w)).where(F.col("_delivery") == 1).drop("_delivery")
+    rest = F.struct(*[c for c in logs.columns if c not in ("file", "line_no")])
+    first = logs.groupBy("file", "line_no").agg(F.min_by(rest, "log_id").alias("_first"))
+    return first.select("file", "line_no", "_first.*").select(*logs.columns)
 
 
 def dedupe_log_deliveries(logs: DataFrame) -> DataFrame:
@@ -138,7 +139,9 @@ def dedupe_log_deliveries(logs: DataFrame) -> DataFrame:
 
 
 def top_domains_deduped(logs: DataFrame, k: int = 5) -> DataFrame:
-    return top_domains(first_deliveries(logs.select("log_id", "file", "line_no", "line")), k)
+    domains = logs.select("log_id", "file", "line_no", L.domain(L.host("line")).alias("domain"))
+    counts = count_by(first_deliveries(domains).where(F.col("domain").isNotNull()), "domain")
+    return top_k(counts, "domain", k).select("domain", "cnt", "rank")
 
 
 def redelivered_files(logs: DataFrame) -> DataFrame:

@@ -102,9 +102,8 @@ def combiner_loss(
     )
     candidates = exact_top.join(combined_top, key, "full")
     return (
-        F.broadcast(candidates)
-        .join(exact, key, "left")
-        .join(combined, key, "left")
+        exact.join(F.broadcast(candidates), key)  # every candidate has an exact count
+        .join(combined.join(F.broadcast(candidates.select(key)), key, "left_semi"), key, "left")
         .select(
             key,
             F.coalesce("exact_cnt", F.lit(0)).cast("bigint").alias("exact_cnt"),

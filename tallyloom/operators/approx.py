@@ -1,11 +1,7 @@
 """Approximate answers in bounded memory.
 
-* Heavy hitters (approximate top k) use mergeable Misra-Gries summaries: each
-  task keeps at most ``capacity`` counters over its Arrow batches, the
-  summaries are summed per key across tasks (a shuffle of at most
-  ``capacity`` rows per task), and the top k is taken from the sums. Every
-  estimate is a lower bound that undercounts by at most N / (capacity + 1),
-  where N is the number of counted items.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), which
+  tracks a fixed number of items whatever the vocabulary.
 * Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
 * Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``).
 * Usage from a sample scales a Bernoulli sample up (Horvitz-Thompson) and
@@ -14,11 +10,8 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,34 +21,14 @@ from tallyloom.operators.aggregate import top_k
 from tallyloom.operators.billing import usage_lines
 from tallyloom.operators.words import letter_words
 
-# Functions here run inside Python workers; ship them by value so executors
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Items a frequency sketch keeps track of.
+TRACKED_ITEMS = 10_000
 
-# Counters per task: estimates are within N / 2001 of the exact count.
-HEAVY_HITTER_CAPACITY = 2000
 
-
-def misra_gries_summaries(items: DataFrame, col: str, capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
-    """One Misra-Gries summary per task: (col, cnt) with at most ``capacity``
-    rows; cnt never exceeds the task's exact count of the item."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            summary = summary.add(batch[col].value_counts(), fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({col: summary.index.astype(object), "cnt": summary.to_numpy(dtype="int64")})
-
-    return items.select(col).mapInPandas(summarize, f"{col} string, cnt bigint")
-
-
-def approx_top_k(items: DataFrame, col: str, k: int, capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
+def approx_top_k(items: DataFrame, col: str, k: int, tracked: int = TRACKED_ITEMS) -> DataFrame:
     """Approximate top k items with estimated counts and ranks."""
-    summed = misra_gries_summaries(items, col, capacity).groupBy(col).agg(F.sum("cnt").alias("cnt"))
-    return top_k(summed, col, k).select(col, F.col("cnt").cast("bigint").alias("cnt"), "rank")
+    top = items.agg(F.expr(f"approx_top_k(`{col}`, {int(k)}, {int(tracked)})").alias("top")).select(F.inline("top"))
+    return top_k(top.toDF(col, "cnt"), col, k).select(col, F.col("cnt").cast("bigint").alias("cnt"), "rank")
 
 
 def approx_top_words(lines: DataFrame, k: int = 100) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions import logs as L
 from tallyloom.functions import totals as T
 from tallyloom.functions.numbers import saved_double, two_decimals, whole_number
+from tallyloom.operators.access_log import first_deliveries
 from tallyloom.sources.files import read_numbered_lines, write_single_file
 
 PER_GB_EUR = 0.08  # price per binary gigabyte transferred
@@ -34,7 +35,7 @@ def usage_lines(logs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def malformed_lines(logs: DataFrame, keep: Sequence[str] = ("log_id",)) -> DataFrame:
     """Lines whose size cannot be read, with the columns that identify them."""
-    return logs.where(~L.size_ok("line")).select(*keep, "line")
+    return logs.where(L.bytes_of("line").isNull()).select(*keep, "line")
 
 
 def sum_usage(usage: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:
@@ -44,7 +45,7 @@ def sum_usage(usage: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:
     if by:
         return usage.groupBy(*by).agg(*aggs)
     total = usage.agg(*aggs)
-    return total.select(F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"), "requests")
+    return total.select(F.coalesce("bytes", F.lit(0)).alias("bytes"), "requests")
 
 
 def usage_as_pairs(usage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -70,7 +71,8 @@ def with_charges(
 
 def cdn_usage(logs: DataFrame) -> DataFrame:
     """Whole-log totals as two rows: ('bytes', B) and ('requests', R)."""
-    return usage_as_pairs(sum_usage(usage_lines(logs))).orderBy("metric")
+    sizes = usage_lines(logs).select(F.col("bytes").cast("decimal(20,0)").alias("bytes"))  # sums may pass 64 bits
+    return usage_as_pairs(sum_usage(sizes)).orderBy("metric")
 
 
 def cdn_bill(logs: DataFrame, per_gb: float = PER_GB_EUR, per_request: float = PER_REQUEST_EUR) -> DataFrame:
@@ -148,6 +150,28 @@ def bill_by_edge_node(logs: DataFrame) -> DataFrame:
     return with_charges(usage_by_edge_node(logs).drop("malformed"))
 
 
+def daily_lines(logs: DataFrame) -> DataFrame:
+    """What daily bills need of each row, without its line: keys, UTC request day, bytes."""
+    day = L.utc_day(L.request_time("line")).alias("day")
+    return logs.select("log_id", "file", "line_no", day, L.bytes_of("line").alias("bytes"))
+
+
+def daily_usage(lines: DataFrame) -> DataFrame:
+    """Bytes and requests per day of the rows that have both."""
+    return sum_usage(lines.where("day is not null and bytes is not null"), ["day"])
+
+
+def cdn_bill_deduped(logs: DataFrame) -> DataFrame:
+    """The whole-log bill, counting each log line once."""
+    sizes = logs.select("log_id", "file", "line_no", L.bytes_of("line").alias("bytes"))
+    return with_charges(sum_usage(first_deliveries(sizes).where("bytes is not null")))
+
+
+def bill_by_day_deduped(logs: DataFrame) -> DataFrame:
+    """The bill per UTC request day, counting each log line once."""
+    return with_charges(daily_usage(first_deliveries(daily_lines(logs))))
+
+
 def redelivery_overcharge_by_day(logs: DataFrame) -> DataFrame:
     """Per UTC request day, what billing every row charges beyond billing
     each log line once: the usage and cost of the redelivered copies.
@@ -157,11 +181,8 @@ def redelivery_overcharge_by_day(logs: DataFrame) -> DataFrame:
     second pass or join is needed. Only days with a counted copy appear.
     """
     w = Window.partitionBy("file", "line_no").orderBy("log_id")
-    marked = logs.select(
-        "line", (F.row_number().over(w) > 1).alias("copy")
-    ).where(F.col("copy"))
-    extra = usage_by_day(marked.select("line"))
-    charged = with_charges(extra)
+    copies = daily_lines(logs).withColumn("copy", F.row_number().over(w) > 1).where("copy")
+    charged = with_charges(daily_usage(copies))
     return charged.select(
         "day",
         F.col("bytes").alias("extra_bytes"),

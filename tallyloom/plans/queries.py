@@ -21,9 +21,6 @@ from tallyloom.streaming import ingest as I
 from tallyloom.streaming import running as R
 from tallyloom.streaming import upsert as U
 
-# Batches an incremental job merges per run (one commit per run).
-BATCHES_PER_RUN = 1024
-
 # Word statistics -----------------------------------------------------------
 
 
@@ -189,8 +186,7 @@ def cdn_bill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdn_bill_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
-    logs = log_lines(spark, data_dir).select("log_id", "file", "line_no", "line")
-    return B.cdn_bill(A.first_deliveries(logs))
+    return B.cdn_bill_deduped(log_lines(spark, data_dir))
 
 
 def cdn_bill_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,8 +196,7 @@ def cdn_bill_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def bill_by_day_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day bill counting each log line once: redelivered copies of a
     file (same file and line_no, later log_id) are not billed again."""
-    logs = log_lines(spark, data_dir).select("log_id", "file", "line_no", "line")
-    return B.bill_by_day(A.first_deliveries(logs))
+    return B.bill_by_day_deduped(log_lines(spark, data_dir))
 
 
 def redelivery_overcharge_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,7 +343,7 @@ def daily_usage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = lines.groupBy(
         L.utc_hour_start("received_at").alias("batch"), L.utc_day("request_time").alias("day")
     ).agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("requests"))
-    U.merge_all(spark, state, rows, "batch", ["day"], ["bytes", "requests"], BATCHES_PER_RUN)
+    U.merge_all(spark, state, rows, "batch", ["day"], ["bytes", "requests"])
     table = U.read_current(spark, state)
     if table is None:
         return spark.createDataFrame([], "day date, bytes bigint, requests bigint")
@@ -359,7 +354,7 @@ def word_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches are the text files; each adds its words' counts."""
     state = fresh_folder(spark, "word_counts_upsert")
     rows = W.words_per_split(text_lines(spark, data_dir), "file").withColumnRenamed("file", "batch")
-    U.merge_all(spark, state, rows, "batch", ["word"], ["cnt"], BATCHES_PER_RUN)
+    U.merge_all(spark, state, rows, "batch", ["word"], ["cnt"])
     table = U.read_current(spark, state)
     if table is None:
         return spark.createDataFrame([], "word string, cnt bigint")

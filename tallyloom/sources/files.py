@@ -95,3 +95,11 @@ def latest_report_run(spark: SparkSession, folder: str) -> DataFrame:
     runs = spark.read.text(folder)
     newest = runs.select(F.max("run")).scalar()
     return runs.where(F.col("run") == newest).drop("run").withColumnRenamed("value", "line")
+
+
+def newest_runs(lines: DataFrame) -> DataFrame:
+    """Lines of the newest ``run=`` folder of each report, and all lines outside such folders."""
+    report, run = (F.regexp_extract("file", r"^(.*)/run=([^/]+)/", i) for i in (1, 2))
+    marked = lines.withColumns({"_report": report, "_run": run})
+    newest = marked.groupBy("_report").agg(F.max("_run").alias("_run"))
+    return marked.join(newest, ["_report", "_run"], "left_semi").select(*lines.columns)

@@ -8,6 +8,7 @@ explicitly so each scan reads only what a job needs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LOG_COLUMNS = ["log_id", "file", "line_no", "received_at", "line"]
@@ -19,27 +20,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-spread a scan that yields fewer tasks than there are cores.
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a Parquet table with at least one file.
 
-    A small table stored as one Parquet row group scans as a single task,
-    so all parsing would run on one core. Then the raw rows are hashed on
-    unique ``keys`` (an even, retry-safe split) before any parsing. A large
-    table already scans as many tasks and is returned untouched, so the
-    extra shuffle never happens at scale.
+    Any error other than a missing path or an empty folder is raised, so a
+    failing store is never taken for a new table.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "log_lines").select(*LOG_COLUMNS), ["log_id"])
+    return read_table(spark, data_dir, "log_lines").select(*LOG_COLUMNS)
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "text_lines").select(*TEXT_COLUMNS), ["file", "line_no"])
+    return read_table(spark, data_dir, "text_lines").select(*TEXT_COLUMNS)
 
 
 def totals_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,20 +23,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyloom.sources.tables import table_exists
+
 BATCH_COLUMN = "micro_batch"
 
 # Micro-batches between automatic compactions.
 COMPACT_EVERY = 100
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except Exception:
-        return False
-    return True
-
-
 def append_changes(table: str, keys: Sequence[str] | None = None, compact_every: int | None = COMPACT_EVERY):
     """A ``foreachBatch`` function that appends each micro-batch's rows,
     compacting every ``compact_every`` micro-batches when ``keys`` is given."""
@@ -52,13 +46,13 @@ def append_changes(table: str, keys: Sequence[str] | None = None, compact_every:
 
 def has_changes(spark: SparkSession, table: str) -> bool:
     """True once at least one micro-batch has been written to ``table``."""
-    return _exists(spark, f"{table}/changes")
+    return table_exists(spark, f"{table}/changes")
 
 
 def latest_compaction(spark: SparkSession, table: str) -> tuple[int, str] | None:
     """(upto, path) of the newest committed compaction, or None."""
     log = f"{table}/compactions"
-    if not _exists(spark, log):
+    if not table_exists(spark, log):
         return None
     row = spark.read.parquet(log).agg(F.max_by(F.struct("upto", "path"), "upto").alias("c")).first()["c"]
     return int(row["upto"]), row["path"]
@@ -76,13 +70,18 @@ def _all_rows(spark: SparkSession, table: str, upto: int | None) -> DataFrame:
     return spark.read.parquet(head[1]).unionByName(later.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint")))
 
 
-def current_rows(spark: SparkSession, table: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+def current_rows(
+    spark: SparkSession, table: str, keys: Sequence[str], upto: int | None = None, schema: str | None = None
+) -> DataFrame:
     """The latest row of every key (the row of its highest micro-batch),
     counting micro-batches up to ``upto`` when given.
 
     Keys are hashed across tasks and each keeps its last row, so the read
-    scales with the number of keys, never gathering them in one place.
+    scales with the number of keys, never gathering them in one place. A
+    table without any change yet reads as no rows of ``schema``.
     """
+    if schema and not has_changes(spark, table):
+        return spark.createDataFrame([], schema)
     rows = _all_rows(spark, table, upto).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint"))
     value_cols = [c for c in rows.columns if c not in (*keys, BATCH_COLUMN)]
     if not keys:

@@ -117,7 +117,7 @@ def domain_counts_job(logs: DataFrame, state_dir: str, **trigger) -> list[Stream
 
 
 def top_domains_view(spark: SparkSession, state_dir: str, k: int = 5) -> DataFrame:
-    counts = current_rows(spark, f"{state_dir}/domains", ["domain"])
+    counts = current_rows(spark, f"{state_dir}/domains", ["domain"], schema="domain string, cnt bigint")
     return top_k(counts, "domain", k).select("domain", "cnt", "rank")
 
 
@@ -128,7 +128,7 @@ def word_counts_job(lines: DataFrame, state_dir: str, **trigger) -> list[Streami
 
 
 def word_counts_view(spark: SparkSession, state_dir: str) -> DataFrame:
-    return current_rows(spark, f"{state_dir}/words", ["word"]).select("word", "cnt")
+    return current_rows(spark, f"{state_dir}/words", ["word"], schema="word string, cnt bigint").select("word", "cnt")
 
 
 # Usage by request time -----------------------------------------------------
@@ -169,7 +169,8 @@ def hourly_usage_job(logs: DataFrame, state_dir: str, limit_hours: int = 2, **tr
 def hourly_usage_view(spark: SparkSession, state_dir: str, limit_hours: int = 2, closed_only: bool = False) -> DataFrame:
     """Current hourly usage. With ``closed_only``, only hours whose on-time
     window has passed (no later line can change bytes or requests)."""
-    hourly = current_rows(spark, f"{state_dir}/hourly", ["hour_start"])
+    schema = "hour_start timestamp, bytes bigint, requests bigint, late_lines bigint, last_received timestamp"
+    hourly = current_rows(spark, f"{state_dir}/hourly", ["hour_start"], schema=schema)
     if closed_only:
         seen = hourly.select(F.max("last_received")).scalar()
         deadline = F.col("hour_start") + F.expr(f"INTERVAL {int(limit_hours) + 1} HOURS")
@@ -189,5 +190,5 @@ def daily_bill_job(logs: DataFrame, state_dir: str, **trigger) -> list[Streaming
 
 
 def daily_bill_view(spark: SparkSession, state_dir: str) -> DataFrame:
-    usage = current_rows(spark, f"{state_dir}/daily", ["day"]).select("day", "bytes", "requests")
+    usage = current_rows(spark, f"{state_dir}/daily", ["day"], schema="day date, bytes bigint, requests bigint").select("day", "bytes", "requests")
     return with_charges(usage)

@@ -27,19 +27,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except Exception:
-        return False
-    return True
+from tallyloom.sources.tables import table_exists
 
 
 def head_version(spark: SparkSession, state_dir: str) -> tuple[int, str] | None:
     """(version, snapshot path) of the newest commit, or None."""
     commits = f"{state_dir}/commits"
-    if not _exists(spark, commits):
+    if not table_exists(spark, commits):
         return None
     newest = spark.read.parquet(commits).agg(F.max_by(F.struct("version", "snapshot"), "version").alias("c"))
     row = newest.first()["c"]

@@ -88,3 +88,22 @@ def test_bill_report_per_domain_job(spark, scratch_dir):
     ]
     assert _out(f"{s['output']}/domain=y.org")[2] == "Total requests made: 1"
     assert not glob.glob(f"{s['output']}/domain=10*")
+
+
+def test_totals_saved_twice_are_billed_once(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/logs")
+    with open(f"{scratch_dir}/logs/a.log", "w") as log:  # made-up request
+        log.write('h.example.org - - [01/Nov/2026:10:00:00 +0000] "GET / HTTP/1.1" 200 5\n')
+    for _ in range(2):
+        jobs.run(spark, "daily-totals-files", f"{scratch_dir}/logs", f"{scratch_dir}/totals")
+    jobs.run(spark, "bill-from-totals", f"{scratch_dir}/totals", f"{scratch_dir}/bills")
+    assert spark.read.parquet(f"{scratch_dir}/bills").count() == 1
+    out = jobs.run(spark, "bill-report-from-totals", f"{scratch_dir}/totals", f"{scratch_dir}/report")["output"]
+    assert spark.read.text(out).count() == 5
+
+
+def test_totals_beyond_64_bits(spark, make_logs):
+    from tallyloom.operators.billing import cdn_usage
+
+    logs = make_logs(["h x 9000000000000000000"] * 3)
+    assert [tuple(r) for r in cdn_usage(logs).collect()] == [("bytes", 2.7e19), ("requests", 3.0)]

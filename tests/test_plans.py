@@ -46,3 +46,15 @@ def test_scan_reads_only_needed_columns(spark, sf_dir):
 def test_per_file_top_k_limits_groups_before_shuffle(spark, sf_dir):
     plan = _plan(Q.top_words_split_combined(spark, sf_dir))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("name", ["cdn_bill_deduped", "bill_by_day_deduped", "top_domains_deduped", "redelivery_overcharge_by_day"])
+def test_raw_lines_are_parsed_before_the_shuffle(spark, sf_dir, name):
+    formatted = getattr(Q, name)(spark, sf_dir)._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    exchanges = [part for part in formatted.split("\n\n") if ") Exchange" in part]
+    assert exchanges and not any("line#" in part for part in exchanges)
+
+
+def test_combiner_loss_broadcasts_only_the_candidates(spark, sf_dir):
+    plan = _plan(Q.combiner_loss_words(spark, sf_dir))
+    assert "BroadcastHashJoin" in plan

@@ -19,6 +19,8 @@ from tallyloom.sources.files import (
     write_report_run,
 )
 
+from tallyloom.sources.tables import table_exists
+
 
 def _write(path, data: bytes):
     os.makedirs(os.path.dirname(path), exist_ok=True)
@@ -76,11 +78,10 @@ def test_report_runs_supersede_without_deleting(spark, scratch_dir):
     assert [tuple(r) for r in latest_report_run(spark, f"{scratch_dir}/r").select("domain", "line").collect()] == [("y.org", "new")]
 
 
-def test_spread_only_touches_under_split_scans(spark, scratch_dir):
-    from tallyloom.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    assert spread(small, ["id"]).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores + 2)
-    assert spread(wide, ["id"]) is wide
+def test_only_a_missing_table_counts_as_missing(spark, scratch_dir):
+    assert not table_exists(spark, f"{scratch_dir}/none")
+    os.makedirs(f"{scratch_dir}/empty")
+    assert not table_exists(spark, f"{scratch_dir}/empty")
+    _write(f"{scratch_dir}/broken/part-0.parquet", b"not a table")
+    with pytest.raises(Exception):
+        table_exists(spark, f"{scratch_dir}/broken")

@@ -147,9 +147,16 @@ def test_ingest_dedupes_and_quarantines(spark, scratch_dir):
     assert table.agg(F.max("log_id")).first()[0] == 21
     assert I.quarantine_table(spark, state).count() == 1
     # Replaying the first micro-batch (as after a stop) adds nothing.
-    I.merge_batch(f"{state}/requests", f"{state}/quarantine")(spark.createDataFrame(first, LOG_SCHEMA), 0)
+    I.append_batch(f"{state}/arrivals")(spark.createDataFrame(first, LOG_SCHEMA), 0)
     assert I.requests_table(spark, state).count() == 21
     assert I.quarantine_table(spark, state).count() == 1
+    # Made up: a copy cut off before its date adds no row; a smaller log_id that comes late wins.
+    file, line_no, host = first[0][1], first[0][2], "late.example.org"
+    cut_off = [(500, file, line_no, t, "x"), (0, file, line_no, t, f"{host} - - [01/Nov/2026:10:00:00 +0000] \"GET / HTTP/1.1\" 200 7")]
+    I.append_batch(f"{state}/arrivals")(spark.createDataFrame(cut_off, LOG_SCHEMA), 2)
+    table = I.requests_table(spark, state)
+    assert table.count() == 21
+    assert [r["host"] for r in table.where((F.col("file") == file) & (F.col("line_no") == line_no)).collect()] == [host]
 
 
 def test_closed_hours_are_those_past_their_on_time_window(spark, scratch_dir):
