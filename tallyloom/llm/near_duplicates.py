@@ -11,7 +11,9 @@ folded into one. Then, in rounds, a few pivots of each bucket are compared
 with the documents that are not yet in the pivot's component; a pivot is then
 done and leaves the bucket. Rounds end when every bucket holds one component,
 so no link that could join two components is left untested, while a bucket of
-thousands of near copies costs a few comparisons each.
+thousands of near copies costs a few comparisons each. Texts that merely share
+a long passage also meet in buckets; a byte of each signature value tells most
+of them apart before any whole set is moved.
 """
 
 from __future__ import annotations
@@ -33,7 +35,11 @@ ROWS, BANDS = 8, 64
 #: Pivots that a bucket offers in its first round; later rounds offer more.
 PIVOTS, PIVOT_GROWTH = 1, 16
 
-_PROFILE = "n_shingles bigint, set_hash binary, bands array<bigint>"
+#: Standard deviations by which a pair's signatures may fall short of the wanted
+#: similarity before the pair is dropped; a true link does once in a billion.
+SLACK = 6
+
+_PROFILE = "n_shingles bigint, set_hash binary, bands array<bigint>, sketch binary"
 
 
 def shingle_set(text: bytes | None, size: int) -> np.ndarray:
@@ -68,12 +74,13 @@ def _profiles(text: Column, size: int) -> Column:
         rows = []
         for body in texts:
             shingles = shingle_set(body, size)
-            bands = []
+            bands, sketch = [], None
             if len(shingles):
                 values = min_max_signature(shingles, multipliers, offsets)[places].reshape(BANDS, ROWS)
                 bands = [xxhash.xxh3_64_intdigest(v.tobytes(), seed=i) - 2**63 for i, v in enumerate(values)]
-            rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), bands))
-        return pd.DataFrame(rows, columns=["n_shingles", "set_hash", "bands"])
+                sketch = values.astype(np.uint8).tobytes()
+            rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), bands, sketch))
+        return pd.DataFrame(rows, columns=["n_shingles", "set_hash", "bands", "sketch"])
 
     return profile(text.cast("binary"))
 
@@ -86,6 +93,22 @@ def _sets(text: Column, size: int) -> Column:
     return sets(text.cast("binary"))
 
 
+def _maybe_similar(percent: int) -> Column:
+    """Whether signatures agree often enough for a similarity of ``percent``.
+
+    Different values may share a byte, which only lets more pairs through.
+    """
+    wanted, values = percent / 100, ROWS * BANDS
+    fewest = values * wanted - SLACK * (values * wanted * (1 - wanted)) ** 0.5
+
+    @F.pandas_udf("boolean")
+    def maybe_similar(left: pd.Series, right: pd.Series) -> pd.Series:
+        a, b = (np.frombuffer(b"".join(side), np.uint8).reshape(-1, values) for side in (left, right))
+        return pd.Series(np.count_nonzero(a == b, axis=1) >= fewest)
+
+    return maybe_similar(F.col("a_sketch"), F.col("b_sketch"))
+
+
 def _similar(percent: int) -> Column:
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -135,6 +158,7 @@ def _linked(docs: DataFrame, profiles: DataFrame, copies: DataFrame, shingle_wor
         docs.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").select("doc_id", _sets(F.col("text"), shingle_words).alias("set")),
         "shingle-sets",
     )
+    sketches = staged(firsts.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").select("doc_id", "sketch"), "sketches")
     none = members.select(F.col("doc_id").alias("node"), "component").limit(0)
     groups, pivots = none, PIVOTS
     while not members.isEmpty():
@@ -144,8 +168,14 @@ def _linked(docs: DataFrame, profiles: DataFrame, copies: DataFrame, shingle_wor
         smaller, larger = F.least("n_shingles", "pivot.n_shingles"), F.greatest("n_shingles", "pivot.n_shingles")
         pairs = tested.where((F.col("component") != F.col("pivot.component")) & (100 * smaller >= percent * larger))
         pairs = pairs.select(F.greatest("doc_id", "pivot.doc_id").alias("a"), F.least("doc_id", "pivot.doc_id").alias("b")).distinct()
+        likely = (
+            pairs.join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("a_sketch")), "a")
+            .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("b_sketch")), "b")
+            .where(_maybe_similar(percent))
+            .select("a", "b")
+        )
         confirmed = (
-            pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("a_set")), "a")
+            likely.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("a_set")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("set").alias("b_set")), "b")
             .where(_similar(percent))
             .select("a", "b")
