@@ -8,13 +8,11 @@ They are thin: read the table, hand it to the operator that does the work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.operators import access_log as A
 from tallyloom.operators import approx as X
 from tallyloom.operators import billing as B
 from tallyloom.operators import words as W
-from tallyloom.functions import logs as L
 from tallyloom.sources.tables import log_lines, log_stream, text_lines, text_stream, totals_lines
 from tallyloom.sources.workspace import fresh_folder
 from tallyloom.streaming import ingest as I
@@ -339,11 +337,7 @@ def ingest_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_usage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches are the hours of received_at; each adds to its request days."""
     state = fresh_folder(spark, "daily_usage_upsert")
-    lines = R.counted_lines(log_lines(spark, data_dir), keep=["received_at"])
-    rows = lines.groupBy(
-        L.utc_hour_start("received_at").alias("batch"), L.utc_day("request_time").alias("day")
-    ).agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("requests"))
-    U.merge_all(spark, state, rows, "batch", ["day"], ["bytes", "requests"])
+    U.merge_daily_usage(spark, state, log_lines(spark, data_dir))
     table = U.read_current(spark, state)
     if table is None:
         return spark.createDataFrame([], "day date, bytes bigint, requests bigint")

@@ -4,8 +4,9 @@ A table lives in a state folder as numbered snapshots plus two small
 append-only logs:
 
 * ``snapshots/<version>-<token>/`` - the whole table at one version;
-* ``batches/`` - (version, snapshot, batch) for the batches each version
-  merged, written before the snapshot;
+* ``batches/`` - (version, snapshot, batch, up_to) for the batches each
+  version merged and the last position merged of each, written before the
+  snapshot;
 * ``commits/`` - (version, snapshot), appended last: a version exists only
   once its commit row does;
 * ``arrivals/`` - the input rows of each :func:`merge_all` call, staged once.
@@ -17,6 +18,10 @@ the next snapshot and commits it. A run stopped at any point leaves only
 files that no commit names, so the next run redoes exactly the unmerged
 batches: none is skipped and none is added twice. Nothing is ever deleted
 or rewritten in place.
+
+A batch may still grow after it was merged. If its rows carry a position that
+rises as they arrive, such as a log id, the next run merges those beyond the
+last one merged. Without positions a batch counts as complete.
 """
 
 from __future__ import annotations
@@ -27,7 +32,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions import logs as L
 from tallyloom.sources.tables import table_exists
+from tallyloom.streaming.running import counted_lines
 
 
 def head_version(spark: SparkSession, state_dir: str) -> tuple[int, str] | None:
@@ -41,11 +48,24 @@ def head_version(spark: SparkSession, state_dir: str) -> tuple[int, str] | None:
 
 
 def merged_batches(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Batch ids merged by committed versions (orphans of stopped runs are
-    left out)."""
+    """(batch, merged_up_to) of committed versions (orphans of stopped runs
+    are left out)."""
     batches = spark.read.parquet(f"{state_dir}/batches")
     commits = spark.read.parquet(f"{state_dir}/commits")
-    return batches.join(commits, ["version", "snapshot"], "left_semi").select("batch")
+    committed = batches.join(commits, ["version", "snapshot"], "left_semi")
+    return committed.groupBy("batch").agg(F.max("up_to").alias("merged_up_to"))
+
+
+def unmerged_rows(spark: SparkSession, state_dir: str, rows: DataFrame, batch: str, position: str | None = None) -> DataFrame:
+    """The rows that no committed version holds: those of new batches and,
+    with a ``position``, those that merged batches gained since."""
+    if head_version(spark, state_dir) is None:
+        return rows
+    merged = merged_batches(spark, state_dir).withColumnRenamed("batch", "merged_batch")
+    same = F.col(batch) == F.col("merged_batch")
+    if position is None:
+        return rows.join(merged, same, "left_anti")
+    return rows.join(merged, same & (F.col(position) <= F.col("merged_up_to")), "left_anti")
 
 
 def read_current(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -62,35 +82,39 @@ def merge_batches(
     keys: Sequence[str],
     measures: Sequence[str],
     max_batches: int | None = None,
+    position: str | None = None,
 ) -> int:
     """Add ``measures`` of the rows of every unmerged batch to the table,
     per ``keys``, inserting new keys. Returns the number of batches merged.
 
     ``rows`` holds (batch, keys..., measures...): each batch's rows, before
-    or after a map-side aggregation.
+    or after a map-side aggregation. ``position`` names a whole-number column
+    that rises as a batch grows; aggregated rows carry their highest one and
+    must come from :func:`unmerged_rows`.
     """
     keys, measures = list(keys), list(measures)
     head = head_version(spark, state_dir)
     version = 0 if head is None else head[0] + 1
     snapshot = f"{state_dir}/snapshots/{version:09d}-{uuid.uuid4().hex[:12]}"
 
-    pending = rows.select(F.col(batch).alias("batch")).distinct()
-    if head is not None:
-        pending = pending.join(merged_batches(spark, state_dir), "batch", "left_anti")
+    at = F.lit(0) if position is None else F.col(position)
+    rows = unmerged_rows(spark, state_dir, rows, batch, position)
+    pending = rows.groupBy(F.col(batch).alias("batch")).agg(F.max(at).cast("bigint").alias("up_to"))
     if max_batches:
         pending = pending.orderBy("batch").limit(int(max_batches))
-    record = pending.select(F.lit(version).alias("version"), F.lit(snapshot).alias("snapshot"), "batch")
+    record = pending.select(F.lit(version).alias("version"), F.lit(snapshot).alias("snapshot"), "batch", "up_to")
     # The batch record is written first and read back, so this run merges
-    # exactly the batches it recorded, whatever arrives meanwhile.
+    # exactly what it recorded, whatever arrives meanwhile.
     record_path = f"{state_dir}/batches"
     record.write.mode("append").parquet(record_path)
     mine = spark.read.parquet(record_path).where(
         (F.col("version") == version) & (F.col("snapshot") == snapshot)
-    ).select(F.col("batch").alias(batch))
+    ).select(F.col("batch").alias("merging"), "up_to")
     if mine.isEmpty():
         return 0
 
-    added = rows.join(mine, batch, "left_semi").groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+    recorded = (F.col(batch) == F.col("merging")) & (at <= F.col("up_to"))
+    added = rows.join(mine, recorded, "left_semi").groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
     merged = added if head is None else spark.read.parquet(head[1]).select(*keys, *measures).unionByName(added)
     table = merged.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
     table.write.parquet(snapshot)
@@ -108,6 +132,7 @@ def merge_all(
     keys: Sequence[str],
     measures: Sequence[str],
     max_batches: int | None = None,
+    position: str | None = None,
 ) -> int:
     """Merge until no unmerged batch is left; returns how many were merged.
 
@@ -120,9 +145,26 @@ def merge_all(
     rows = spark.read.parquet(staged)
     total = 0
     while True:
-        n = merge_batches(spark, state_dir, rows, batch, keys, measures, max_batches)
+        n = merge_batches(spark, state_dir, rows, batch, keys, measures, max_batches, position)
         total += n
         # The staged rows do not change, so a run that took fewer batches
         # than it could has left none behind.
         if n == 0 or not max_batches or n < max_batches:
             return total
+
+
+def merge_daily_usage(spark: SparkSession, state_dir: str, logs: DataFrame) -> int:
+    """Add the log lines that arrived since the last run to the table of bytes
+    and requests per UTC request day.
+
+    Batches are the hours of ``received_at``. Lines that an hour gains after it
+    was merged are told by their higher ``log_id`` and merged by the next run.
+    """
+    lines = counted_lines(logs, keep=["received_at", "log_id"]).select(
+        L.utc_hour_start("received_at").alias("batch"), L.utc_day("request_time").alias("day"), "log_id", "bytes"
+    )
+    new = unmerged_rows(spark, state_dir, lines, "batch", "log_id")
+    usage = new.groupBy("batch", "day").agg(
+        F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("requests"), F.max("log_id").alias("last_log_id")
+    )
+    return merge_all(spark, state_dir, usage, "batch", ["day"], ["bytes", "requests"], position="last_log_id")

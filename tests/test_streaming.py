@@ -124,7 +124,7 @@ def test_upsert_in_runs_and_after_a_stop(spark, scratch_dir):
     state = f"{scratch_dir}/upsert"
     assert U.merge_batches(spark, state, rows, "batch", ["word"], ["cnt"], max_batches=4) == 4
     # A run that stopped after recording its batches but before committing.
-    orphan = spark.createDataFrame([(1, f"{state}/snapshots/orphan", b) for b in (4, 5)], "version int, snapshot string, batch int")
+    orphan = spark.createDataFrame([(1, f"{state}/snapshots/orphan", b, 0) for b in (4, 5)], "version int, snapshot string, batch int, up_to bigint")
     orphan.write.mode("append").parquet(f"{state}/batches")
     assert U.merge_all(spark, state, rows, "batch", ["word"], ["cnt"], max_batches=4) == 6
     assert {tuple(r) for r in U.read_current(spark, state).collect()} == exact
@@ -132,6 +132,17 @@ def test_upsert_in_runs_and_after_a_stop(spark, scratch_dir):
     assert {tuple(r) for r in U.read_current(spark, state).collect()} == exact
 
 
+def test_rows_that_a_merged_hour_gains_are_merged_once(spark, scratch_dir):
+    t = datetime.datetime(2026, 11, 1, 12, 30)
+    line = 'a.x.org - - [01/Nov/2026:10:00:00 +0000] "GET /p HTTP/1.1" 200 5'
+    first = [(1, "a.log", 1, t, line)]
+    grown = first + [(i, "a.log", i, t, line) for i in range(2, 9)] + [(9, "b.log", 1, t + datetime.timedelta(hours=1), line)]
+    state = f"{scratch_dir}/daily"
+    for rows, requests in ((first, 1), (grown, 9), (grown, 9)):
+        U.merge_daily_usage(spark, state, spark.createDataFrame(rows, LOG_SCHEMA))
+        assert [(r["bytes"], r["requests"]) for r in U.read_current(spark, state).collect()] == [(5 * requests, requests)]
+
+
 def test_ingest_dedupes_and_quarantines(spark, scratch_dir):
     data = f"{scratch_dir}/data"
     state = f"{scratch_dir}/ingest"
