@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from operator import itemgetter
 
 import ahocorasick
 import pandas as pd
@@ -32,27 +33,25 @@ class PieceCounter:
 
     def __init__(self, scores: dict[str, float]):
         self.unknown = min(scores.values()) - UNKNOWN_PENALTY
+        self.characters = {piece for piece in scores if len(piece) == 1}
         self.pieces = ahocorasick.Automaton()
         for piece, score in scores.items():
             self.pieces.add_word(piece, (len(piece), score))
         self.pieces.make_automaton()
 
     def __call__(self, word: str) -> int:
-        ending: list[list[tuple[int, float]]] = [[] for _ in range(len(word) + 1)]
-        single = [False] * len(word)
-        for last, (length, score) in self.pieces.iter(word):
-            ending[last + 1].append((length, score))
-            single[last] = single[last] or length == 1
-        best, count, unknown = [0.0], [0], [False]
-        for end in range(1, len(word) + 1):
-            found = (-math.inf, 0, False)
-            for length, score in sorted(ending[end], reverse=True):  # longest first
-                if best[end - length] + score > found[0]:
-                    found = (best[end - length] + score, count[end - length] + 1, False)
-            if not single[end - 1] and best[end - 1] + self.unknown > found[0]:
-                found = (best[end - 1] + self.unknown, count[end - 1] + (not unknown[end - 1]), True)
-            for values, value in zip((best, count, unknown), found, strict=True):
-                values.append(value)
+        found = self.pieces.iter(word)  # by last character, the longest piece first
+        if not self.characters.issuperset(word):
+            alone = [(i, (1, self.unknown)) for i, character in enumerate(word) if character not in self.characters]
+            found = sorted([*found, *alone], key=itemgetter(0))
+        best, count, last = [0.0] + [-math.inf] * len(word), [0] * (len(word) + 1), [0.0] * (len(word) + 1)
+        for at, (length, score) in found:
+            end = at + 1
+            start = end - length
+            total = best[start] + score
+            if total > best[end]:
+                joins_unknown = score == self.unknown == last[start]
+                best[end], count[end], last[end] = total, count[start] + (not joins_unknown), score
         return count[-1]
 
 
