@@ -23,6 +23,7 @@ BRACKET_PATTERN = r"^[^\[]*\[([^\]]*)\]"
 
 # Request time inside the brackets, e.g. 01/Nov/2026:10:00:40 +0000.
 REQUEST_TIME_FORMAT = "d/MMM/yyyy:H:m:s Z"
+REQUEST_TIME_PATTERN = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}(:[0-9]{2}){3} [+-][0-9]{4}$"
 
 # The status field: exactly three ASCII digits between the second-to-last and
 # the last space.
@@ -74,12 +75,12 @@ def bytes_of(line: Column | str) -> Column:
 def request_time(line: Column | str) -> Column:
     """Request time as a timestamp (an instant), null when unreadable.
 
-    Runs of white space inside the brackets count as one space, the month
-    abbreviation is English and case-insensitive.
+    The only form read is ``01/Nov/2026:00:30:00 +0100``: every field has all
+    its digits and one space stands before the zone. The month abbreviation is
+    English and case-insensitive.
     """
-    raw = F.regexp_extract(_col(line), BRACKET_PATTERN, 1)
-    text = F.regexp_replace(raw, r"\s+", " ")
-    return F.try_to_timestamp(text, F.lit(REQUEST_TIME_FORMAT))
+    text = F.regexp_extract(_col(line), BRACKET_PATTERN, 1)
+    return F.when(text.rlike(REQUEST_TIME_PATTERN), F.try_to_timestamp(text, F.lit(REQUEST_TIME_FORMAT)))
 
 
 def utc_day(ts: Column | str) -> Column:

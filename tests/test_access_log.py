@@ -56,6 +56,12 @@ def test_sizes(spark):
     assert got == {**SIZE_CASES, None: None}
 
 
+def test_request_time_has_one_form(spark):
+    times = ["01/Nov/2026:00:30:00 +0100", "01/Nov/2026:00:30:00  +0100", "01/Nov/2026:00:30:00\t+0100", "1/Nov/2026:00:30:00 +0100", "01/Nov/2026:0:30:00 +0100"]
+    lines = spark.createDataFrame([(i, f'h - - [{t}] "GET /" 200 1') for i, t in enumerate(times)], "i int, line string")
+    assert [r.i for r in lines.where(L.request_time("line").isNotNull()).collect()] == [0]
+
+
 def test_request_time_is_utc(spark):
     lines = [
         "h - - [01/Nov/2026:00:30:00 +0100] \"GET / HTTP/1.1\" 200 1",
