@@ -27,9 +27,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without passages that earlier documents have; copies that lose every line go."""
-    shorter = drop_repeated_lines(docs).where((F.col("lines_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    length = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    """Texts without passages that earlier documents have; copies that lose every word go."""
+    shorter = drop_repeated_lines(docs).where((F.col("words_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    length = F.when(F.col("words_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return shorter.withColumn("n_chars", length.cast("bigint")).select(*docs.columns)
 
 

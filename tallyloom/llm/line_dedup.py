@@ -1,96 +1,136 @@
-"""Removal of passages that repeat lines of an earlier document.
-
-Every run of lines with enough words gets a hash, and winnowing keeps only the
-smallest hash of each stretch as the stretch's fingerprint: two texts that
-share a long enough run are certain to share a fingerprint. Each fingerprint
-is matched with its first occurrence in the corpus, the match is extended both
-ways while the lines agree, and the later copy is deleted.
+"""Removal of passages that repeat words of an earlier document.
+
+Passages are compared word by word, wherever their lines begin or end. Two
+searches keep that affordable. The first hashes short runs of words, and
+winnowing keeps only the smallest hash of each stretch: two texts that share a
+long enough passage are certain to share one of these seeds. The second hashes
+every run around the seeds that occur more than once. Each run but the first
+of its kind in the corpus is a repeat, and all its words are deleted.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.staging import staged
+from tallyloom.llm.words import WORD_PATTERN, shingle_hashes, word_hashes
 
-_MARKED = "lines array<bigint>, marks array<struct<hash: bigint, at: int>>"
+_WORD = re.compile(WORD_PATTERN.encode())
+_RUNS = "doc_id bigint, hash bigint, at int"
+#: Texts whose runs are handed to Spark at once.
+_TEXTS = 500
 
 
-def fingerprints(text: bytes | None, run_words: int, sure_words: int) -> tuple[list[int], list[tuple[int, int]]]:
-    """Hashes of a text's lines, and its fingerprints as (hash, first line).
+def _run_hashes(text: bytes | None, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each word on, as far as there are so many."""
+    words = word_hashes((text or b"").split())
+    return shingle_hashes(words, size) if len(words) >= size else words[:0]
+
+
+def seeds(text: bytes | None, size: int, sure_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, first words) of runs of ``size`` words, one or more in any ``sure_words`` words."""
+    runs, stretch = _run_hashes(text, size), sure_words - size + 1
+    if len(runs) < stretch:
+        return runs[:0], np.arange(0)
+    smallest = np.lib.stride_tricks.sliding_window_view(runs, stretch).argmin(axis=1)
+    at = np.unique(smallest + np.arange(len(smallest)))
+    return runs[at], at
 
-    A fingerprint covers the shortest run of lines from its first line with
-    ``run_words`` words. Any run of lines with ``sure_words`` words holds one.
-    """
-    lines = [line.strip() for line in (text or b"").split(b"\n")]
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(line) for line in lines), np.uint64, len(lines))
-    words = np.cumsum([0, *(len(line.split()) for line in lines)])
-    starts = np.flatnonzero(np.diff(words))
-    ends = np.searchsorted(words, words[starts] + run_words)  # one past the last line of each run
-    starts, ends = starts[ends <= len(lines)], ends[ends <= len(lines)]
-    runs = [xxhash.xxh3_64_intdigest(hashes[a:b].tobytes()) for a, b in zip(starts, ends, strict=True)]
-    reach = np.searchsorted(words, words[starts] + sure_words)
-    last = np.searchsorted(ends, reach, side="right")  # runs that end within reach of each start
-    chosen = {min(range(i, max(i + 1, n)), key=runs.__getitem__) for i, n in enumerate(last) if reach[i] <= len(lines)}
-    return hashes.view(np.int64).tolist(), [(runs[i] - 2**63, int(starts[i])) for i in sorted(chosen)]
 
+def runs_near(text: bytes | None, places: np.ndarray, size: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, first words) of the runs that begin at most ``reach`` words from one of the places."""
+    runs = _run_hashes(text, size)
+    at = np.flatnonzero(_covered(np.maximum(places - reach, 0), places + reach + 1, len(runs)))
+    return runs[at], at
 
-def _marked(text: Column, run_words: int, sure_words: int) -> Column:
-    @F.pandas_udf(_MARKED)
-    def marked(texts: pd.Series) -> pd.DataFrame:
-        rows = [fingerprints(t, run_words, sure_words) for t in texts]
-        return pd.DataFrame({"lines": [r[0] for r in rows], "marks": [[{"hash": h, "at": a} for h, a in r[1]] for r in rows]})
 
-    return marked(text.cast("binary"))
+def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in one of the ranges."""
+    change = np.bincount(np.minimum(starts, size), minlength=size + 1) - np.bincount(np.minimum(stops, size), minlength=size + 1)
+    return np.cumsum(change)[:size] > 0
 
 
-def _repeated_run() -> Column:
-    """Lines from ``start`` up to ``stop`` around ``at`` that agree with those around ``first.at``."""
+def _listed(rows: DataFrame, find: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """One row per run that ``find`` returns for the columns after doc_id."""
 
-    @F.pandas_udf("start int, stop int")
-    def extended(lines: pd.Series, at: pd.Series, first_lines: pd.Series, first_at: pd.Series) -> pd.DataFrame:
-        rows = []
-        for own, i, other, j in zip(lines, at, first_lines, first_at, strict=True):
-            back, ahead = min(i, j), min(len(own) - i, len(other) - j)
-            before = np.flatnonzero(own[i - back : i][::-1] != other[j - back : j][::-1])
-            after = np.flatnonzero(own[i : i + ahead] != other[j : j + ahead])
-            rows.append((i - (before[0] if len(before) else back), i + (after[0] if len(after) else ahead)))
-        return pd.DataFrame(rows, columns=["start", "stop"], dtype="int32")
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for some in (batch[i : i + _TEXTS] for i in range(0, len(batch), _TEXTS)):
+                found = [find(*row) for row in some.iloc[:, 1:].itertuples(index=False, name=None)]
+                hashes, at = (np.concatenate(part) for part in zip(*found, strict=True))
+                ids = np.repeat(some.doc_id.to_numpy(), [len(h) for h, _ in found])
+                yield pd.DataFrame({"doc_id": ids, "hash": hashes.view(np.int64), "at": at.astype(np.int32)})
 
-    return extended("lines", "at", "first_lines", "first.at")
+    return rows.mapInPandas(listed, _RUNS)
+
+
+def cut(text: bytes, starts: np.ndarray, size: int) -> tuple[bytes, int, int]:
+    """The text without the runs of ``size`` words from ``starts``, and how many lines and words went.
+
+    What stood before and after a deleted passage stays on different lines if it was.
+    """
+    spans = [(0, 0), *(word.span() for word in _WORD.finditer(text)), (len(text), len(text))]
+    gone = _covered(starts, starts + size, len(spans) - 2)
+    kept, done = [], 0
+    for first, last in np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2):
+        end, start = spans[first][1], spans[last + 1][0]  # of the words around the passage
+        before, after = text[end : spans[first + 1][0]], text[spans[last][1] : start]
+        if last == len(gone):
+            gap = after if first else b""
+        elif first == 0 or b"\n" in before or b"\n" not in text[end:start]:
+            gap = before
+        else:
+            gap = after if b"\n" in after else b"\n"
+        kept += [text[done:end], gap]
+        done = start
+    left = b"".join([*kept, text[done:]])
+    lines_left = 0 if gone.all() else left.count(b"\n") + 1
+    return left, text.count(b"\n") + 1 - lines_left, int(gone.sum())
+
+
+def _cut(text: Column, starts: Column, size: int) -> Column:
+    @F.pandas_udf("text binary, lines int, words int")
+    def shortened(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+        rows = [(None, 0, 0) if s is None else cut(t, s, size) for t, s in zip(texts, starts, strict=True)]
+        return pd.DataFrame(rows, columns=["text", "lines", "words"])
+
+    return shortened(F.when(starts.isNotNull(), text.cast("binary")), starts)
 
 
 def drop_repeated_lines(docs: DataFrame, run_words: int = 40, sure_words: int = 50) -> DataFrame:
-    """Delete runs of lines that an earlier document, or the same one, has already.
+    """Delete passages that an earlier document, or the same one, has already.
 
     ``docs`` needs doc_id (integer) and text; the result has all its columns,
-    the text without repeated runs, and lines_removed. Documents count as
-    earlier by doc_id. Repeated runs of ``sure_words`` words are always found;
-    shorter ones down to ``run_words`` may be. Lines are compared without
-    outer white space, and runs shorter than that stay, however common.
-
-    A document whose lines all repeat keeps an empty text. Null texts and rows
+    the text without repeated passages, lines_removed (lines that went whole)
+    and words_removed. Documents count as earlier by doc_id. Repeated passages
+    of ``sure_words`` words are always found, also inside longer lines; shorter
+    ones down to ``run_words`` may be. White space is not compared, and
+    passages shorter than that stay, however common. Of words that repeat
+    over and over, the first round stays.
+
+    A document whose words all repeat keeps an empty text. Null texts and rows
     without doc_id stay as they are; rows that repeat a doc_id with the same text count as one.
     """
-    marked = docs.where("doc_id is not null").select("doc_id", _marked(F.col("text"), run_words, sure_words).alias("m"))
-    known = staged(marked.select("doc_id", "m.*").dropDuplicates(["doc_id"]), "lines")
-    marks = known.select("doc_id", F.explode("marks").alias("mark")).select("doc_id", "mark.*")
-    first = F.min(F.struct("doc_id", "at")).alias("first")
-    firsts = marks.groupBy("hash").agg(first, F.count("*").alias("found")).where("found > 1").select("hash", "first")
-    later = marks.join(firsts, "hash").where("first <> struct(doc_id, at)")
-    sources = known.select(F.col("doc_id").alias("first_id"), F.col("lines").alias("first_lines"))
-    runs = later.join(sources, F.col("first.doc_id") == F.col("first_id")).join(known.select("doc_id", "lines"), "doc_id")
-    runs = runs.select("doc_id", _repeated_run().alias("run")).distinct()
-    numbers = F.flatten(F.collect_list(F.sequence("run.start", F.col("run.stop") - 1)))
-    removed = staged(runs.groupBy("doc_id").agg(F.array_distinct(numbers).alias("_removed")), "repeated-lines")
-    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_removed", i))
+    size = sure_words // 2
+    reach = sure_words - min(size, run_words)
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
+    found = staged(_listed(texts, lambda text: seeds(text, size, sure_words)), "seeds")
+    shared = found.groupBy("hash").agg(F.count("*").alias("found")).where("found > 1").select("hash")
+    places = found.join(shared.hint("merge"), "hash").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    near = texts.join(places.hint("merge"), "doc_id")  # grows with the corpus, so never sent whole to a task
+    runs = staged(_listed(near, lambda text, at: runs_near(text, at, run_words, reach)), "runs")
+    firsts = runs.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("found")).where("found > 1")
+    later = runs.join(firsts.hint("merge"), "hash").where("first <> struct(doc_id, at)")
+    removed = staged(later.groupBy("doc_id").agg(F.collect_list("at").alias("_starts")), "repeated-runs")
     return (
-        docs.join(removed.hint("merge"), "doc_id", "left")  # grows with the corpus, so never sent whole to a task
-        .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-        .withColumn("lines_removed", F.coalesce(F.size("_removed"), F.lit(0)))
-        .select(*docs.columns, "lines_removed")
+        docs.join(removed.hint("merge"), "doc_id", "left")
+        .withColumn("_cut", _cut(F.col("text"), F.col("_starts"), run_words))
+        .withColumn("text", F.when(F.col("_starts").isNull(), F.col("text")).otherwise(F.col("_cut.text").cast("string")))
+        .select(*docs.columns, F.col("_cut.lines").alias("lines_removed"), F.col("_cut.words").alias("words_removed"))
     )

@@ -147,6 +147,13 @@ def test_repeated_passages_go_and_first_ones_stay(spark, none):
     assert drop_repeated_lines(none).count() == 0
 
 
+def test_repeated_passages_inside_lines_go(spark):
+    passage = " ".join(f"p{j}" for j in range(50))
+    rows = [(1, f"a b {passage} c\nd"), (2, f"e\nf {passage} g h"), (3, f"i {passage.replace(' p20 ', chr(10) + 'p20 ')} j"), (4, f"k {passage}\nl"), (5, " ".join(passage.split()[:39]))]
+    got = {r.doc_id: (r.text, r.lines_removed, r.words_removed) for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {1: (rows[0][1], 0, 0), 2: ("e\nf g h", 0, 50), 3: ("i\nj", 0, 50), 4: ("k\nl", 0, 50), 5: (rows[4][1], 0, 0)}
+
+
 def test_quality_counts_and_guarantee(spark, odd, none, labels):
     got = {r.doc_id: r for r in judge_quality(odd, labels).collect()}
     assert (got[8].n_words, got[8].n_repeat_words, got[8].base_failed, got[8].kept) == (90, 90, True, False)
