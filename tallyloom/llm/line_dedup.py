@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.staging import staged
-from tallyloom.llm.words import WORD_PATTERN, shingle_hashes, word_hashes
+from tallyloom.llm.words import WORD_PATTERN, mix, word_hashes
 
 _WORD = re.compile(WORD_PATTERN.encode())
-_RUNS = "doc_id bigint, hash bigint, at int"
+_RUNS = "doc_id bigint, hash bigint, at int, again boolean"
+_FACTOR = 0x9E3779B97F4A7C15  # 2^64 / golden ratio, the usual hash multiplier
+_INVERSE = pow(_FACTOR, -1, 2**64)
 #: Texts whose runs are handed to Spark at once.
 _TEXTS = 500
 
@@ -30,7 +32,12 @@ _TEXTS = 500
 def _run_hashes(text: bytes | None, size: int) -> np.ndarray:
     """Hash of the ``size`` words from each word on, as far as there are so many."""
     words = word_hashes((text or b"").split())
-    return shingle_hashes(words, size) if len(words) >= size else words[:0]
+    if len(words) < size:
+        return words[:0]
+    powers, inverses = (np.cumprod(np.full(len(words), factor, np.uint64)) for factor in (_FACTOR, _INVERSE))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers)])
+    runs = sums[size:] - sums[:-size]
+    return mix(runs * inverses[: len(runs)])
 
 
 def seeds(text: bytes | None, size: int, sure_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,10 +50,10 @@ def seeds(text: bytes | None, size: int, sure_words: int) -> tuple[np.ndarray, n
     return runs[at], at
 
 
-def runs_near(text: bytes | None, places: np.ndarray, size: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, first words) of the runs that begin at most ``reach`` words from one of the places."""
+def runs_near(text: bytes | None, places: np.ndarray, size: int, before: int, after: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, first words) of the runs that begin up to ``before`` words before or ``after`` words after a place."""
     runs = _run_hashes(text, size)
-    at = np.flatnonzero(_covered(np.maximum(places - reach, 0), places + reach + 1, len(runs)))
+    at = np.flatnonzero(_covered(np.maximum(places - before, 0), places + after + 1, len(runs)))
     return runs[at], at
 
 
@@ -56,8 +63,19 @@ def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(change)[:size] > 0
 
 
+def _again(hashes: np.ndarray) -> np.ndarray:
+    """Which hashes stand further ahead already."""
+    again = np.ones(len(hashes), bool)
+    again[np.unique(hashes, return_index=True)[1]] = False
+    return again
+
+
 def _listed(rows: DataFrame, find: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """One row per run that ``find`` returns for the columns after doc_id."""
+    """One row per run that ``find`` returns for the columns after doc_id.
+
+    ``again`` tells runs that the same text has further ahead. They are known
+    repeats, so a text of many equal lines brings no crowd of rows to a join.
+    """
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -65,7 +83,8 @@ def _listed(rows: DataFrame, find: Callable[..., tuple[np.ndarray, np.ndarray]])
                 found = [find(*row) for row in some.iloc[:, 1:].itertuples(index=False, name=None)]
                 hashes, at = (np.concatenate(part) for part in zip(*found, strict=True))
                 ids = np.repeat(some.doc_id.to_numpy(), [len(h) for h, _ in found])
-                yield pd.DataFrame({"doc_id": ids, "hash": hashes.view(np.int64), "at": at.astype(np.int32)})
+                again = np.concatenate([_again(h) for h, _ in found])
+                yield pd.DataFrame({"doc_id": ids, "hash": hashes.view(np.int64), "at": at.astype(np.int32), "again": again})
 
     return rows.mapInPandas(listed, _RUNS)
 
@@ -118,15 +137,18 @@ def drop_repeated_lines(docs: DataFrame, run_words: int = 40, sure_words: int =
     without doc_id stay as they are; rows that repeat a doc_id with the same text count as one.
     """
     size = sure_words // 2
-    reach = sure_words - min(size, run_words)
+    before, after = sure_words - size, max(sure_words - run_words, 0)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
     found = staged(_listed(texts, lambda text: seeds(text, size, sure_words)), "seeds")
     shared = found.groupBy("hash").agg(F.count("*").alias("found")).where("found > 1").select("hash")
-    places = found.join(shared.hint("merge"), "hash").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    repeated = found.where("not again").join(shared.hint("merge"), "hash").select(*found.columns).union(found.where("again"))
+    places = repeated.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
     near = texts.join(places.hint("merge"), "doc_id")  # grows with the corpus, so never sent whole to a task
-    runs = staged(_listed(near, lambda text, at: runs_near(text, at, run_words, reach)), "runs")
-    firsts = runs.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("found")).where("found > 1")
-    later = runs.join(firsts.hint("merge"), "hash").where("first <> struct(doc_id, at)")
+    runs = staged(_listed(near, lambda text, at: runs_near(text, at, run_words, before, after)), "runs")
+    own = runs.where("not again").select("doc_id", "hash", "at")
+    firsts = own.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    later = own.join(firsts.hint("merge"), "hash").where("doc_id > first").select("doc_id", "at")
+    later = later.union(runs.where("again").select("doc_id", "at"))
     removed = staged(later.groupBy("doc_id").agg(F.collect_list("at").alias("_starts")), "repeated-runs")
     return (
         docs.join(removed.hint("merge"), "doc_id", "left")

@@ -154,6 +154,13 @@ def test_repeated_passages_inside_lines_go(spark):
     assert got == {1: (rows[0][1], 0, 0), 2: ("e\nf g h", 0, 50), 3: ("i\nj", 0, 50), 4: ("k\nl", 0, 50), 5: (rows[4][1], 0, 0)}
 
 
+def test_one_line_repeated_many_times_stays_once(spark):
+    line = " ".join(f"w{j}" for j in range(10))
+    docs = spark.createDataFrame([(1, "\n".join([line] * 70_000)), (2, "own\n" + "\n".join([line] * 10))], "doc_id bigint, text string")
+    got = {r.doc_id: (r.text, r.lines_removed) for r in drop_repeated_lines(docs).collect()}
+    assert got == {1: (line, 69_999), 2: ("own", 10)}
+
+
 def test_quality_counts_and_guarantee(spark, odd, none, labels):
     got = {r.doc_id: r for r in judge_quality(odd, labels).collect()}
     assert (got[8].n_words, got[8].n_repeat_words, got[8].base_failed, got[8].kept) == (90, 90, True, False)
