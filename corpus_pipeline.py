@@ -41,10 +41,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents left out, kept or repeated so that sources meet their weights."""
-    copies = mix_by_weight(docs).where("copies > 0").select("doc_id", "copies")
+    """Documents left out, kept or repeated so that sources meet their weights.
+
+    Rows are told apart by all their columns, as doc_id may be null or repeat.
+    Equal rows are drawn one by one, and one of them stands for all their copies.
+    """
+    content = [*docs.columns, *(F.col(name).isNull() for name in docs.columns)]
+    rows = docs.withColumn("_row", F.array(F.xxhash64(*content), F.xxhash64(F.lit(1), *content)))
+    drawn = mix_by_weight(rows.withColumn("doc_id", F.col("_row"))).where("copies > 0")
+    copies = drawn.groupBy(F.col("doc_id").alias("_row")).agg(F.sum("copies").alias("copies"))
     repeats = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return docs.join(copies.hint("merge"), "doc_id").withColumn("_copy", repeats).select(*docs.columns)
+    return rows.dropDuplicates(["_row"]).join(copies.hint("merge"), "_row").withColumn("_copy", repeats).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import corpus_pipeline
 from tallyloom.llm.staging import staged
@@ -16,3 +17,10 @@ def test_stages_keep_the_columns_and_pack_what_is_left(spark, data_root):
             before = docs.count()
     packed = corpus_pipeline.pack(spark, docs, sf_dir)
     assert packed.where("start = 0").count() == docs.count()
+
+
+def test_mix_keeps_rows_without_or_with_repeated_ids(spark):
+    rows = [(None, "one two", "a"), (None, "three four", "a"), (7, "five six", "a"), (7, "five six", "a"), (8, "w " * 1000, "b")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = Counter(tuple(r) for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    assert [got[r] for r in rows[:3]] == [3, 3, 6]
