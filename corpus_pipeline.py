@@ -21,9 +21,13 @@ from tallyloom.llm.toxicity import toxicity, train
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a toxicity score below 0.5, learnt from all labelled ones."""
+    """Documents that are not likely toxic, by weights learnt from all labelled ones.
+
+    A score of exactly 0.5 means that nothing learnt speaks for or against a
+    text; such texts stay. Without usable labels that is every document.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    return docs.where(toxicity(F.col("text"), train(docs, labels)) < 0.5)
+    return docs.where(toxicity(F.col("text"), train(docs, labels)) <= 0.5)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,3 +24,9 @@ def test_mix_keeps_rows_without_or_with_repeated_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
     got = Counter(tuple(r) for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
     assert [got[r] for r in rows[:3]] == [3, 3, 6]
+
+
+def test_without_labels_no_document_counts_as_toxic(spark, scratch_dir):
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    docs = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id bigint, text string")
+    assert corpus_pipeline.drop_toxic(spark, docs, scratch_dir).count() == 2
