@@ -88,7 +88,10 @@ def sample_mix(docs: DataFrame, targets: DataFrame, size: Column, preference: Co
     ranked = drawn.join(chances, same_source & (F.col("grade") == F.col("of_grade"))).withColumn("rank", rank).drop("of", "of_grade")
     ranked = ranked.select("doc_id", "source", "size", "rank", F.monotonically_increasing_id().alias("row"))
     ranked = staged(ranked, "mix-ranks").join(wanted, same_source).drop("of")
-    return _close_gaps(_take_from_front(ranked)).select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies"))
+    result = ["doc_id", "source", "size", "source_size", "target"]
+    draws = F.coalesce(F.col("part") > 0, F.lit(False))  # the others take whole copies only, and nothing of them needs an order
+    taken = _close_gaps(_take_from_front(ranked.where(draws))).select(*result, (F.col("whole") + F.col("extra")).alias("copies"))
+    return taken.unionByName(ranked.where(~draws).select(*result, F.col("whole").alias("copies")))
 
 
 def _take_from_front(ranked: DataFrame) -> DataFrame:

@@ -108,6 +108,12 @@ def test_mix_meets_targets(spark, sf_dir, odd, none):
     assert sample_mix(none, targets, word_count(F.col("text"))).count() == 0
 
 
+def test_whole_copies_need_no_draw(spark):
+    docs = spark.createDataFrame([(1, "", "a"), (2, "one two", "a"), (3, "three", "a")], "doc_id bigint, text string, source string")
+    targets = spark.createDataFrame([("a", 3, 9.0)], "source string, source_size bigint, target double")
+    assert {r.copies for r in sample_mix(docs, targets, word_count(F.col("text"))).collect()} == {3}
+
+
 def test_targets_stop_at_their_cap(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), (None, 890)], "source string, source_size bigint")
     got = {r.source: r.target for r in source_targets(sizes, (5, 2, 1), 3).collect()}
