@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm import near_duplicates as near
+from tallyloom.llm.exact_duplicates import exact_duplicates as find_exact_duplicates
 from tallyloom.llm.line_dedup import drop_repeated_lines
+from tallyloom.llm.merkle import merkle_proofs, record_digest
 from tallyloom.llm.mixing import sample_mix, source_targets
 from tallyloom.llm.packing import pack_documents
 from tallyloom.llm.quality import judge_quality
@@ -89,3 +91,20 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score of every document."""
     return score_toxicity(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
+def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which document stays of those with the very same text: the newest, which has the largest id."""
+    return find_exact_duplicates(_table(spark, sf_dir, "documents"), keep_largest=True)
+
+
+def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Check each document against the digest of the whole table, after a change to every seventh or so.
+
+    The change adds 1 to n_chars, which the check must notice.
+    """
+    docs = _table(spark, sf_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    n_chars = F.col("n_chars") + F.when(changed, 1).otherwise(0)
+    before, after = (record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n, F.col("text")) for n in (F.col("n_chars"), n_chars))
+    return merkle_proofs(docs, "lang", "doc_id", before, F.when(changed, after).otherwise(before))
