@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm import near_duplicates as near
+from tallyloom.llm.collocations import phrase_collocations as find_collocations
 from tallyloom.llm.exact_duplicates import exact_duplicates as find_exact_duplicates
 from tallyloom.llm.line_dedup import drop_repeated_lines
 from tallyloom.llm.merkle import merkle_proofs, record_digest
@@ -108,3 +109,8 @@ def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
     n_chars = F.col("n_chars") + F.when(changed, 1).otherwise(0)
     before, after = (record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n, F.col("text")) for n in (F.col("n_chars"), n_chars))
     return merkle_proofs(docs, "lang", "doc_id", before, F.when(changed, after).otherwise(before))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return find_collocations(_table(spark, sf_dir, "documents"))
