@@ -50,7 +50,7 @@ def _summed(quotients: np.ndarray, remainders: np.ndarray, counts: np.ndarray |
 
 @dataclass(frozen=True)
 class NgramFilter:
-    """The layout of filters for word ids of up to ``id_bits`` (at most 32) bits, dealt into 2^``shard_bits`` shards."""
+    """The layout of filters for word ids of up to ``id_bits`` (at most 32) bits, dealt into 2^``shard_bits`` shards or more."""
 
     id_bits: int
     shard_bits: int
@@ -62,8 +62,8 @@ class NgramFilter:
 
     @property
     def slots(self) -> int:
-        """Slots of one shard."""
-        return 2 ** (self.quotient_bits - min(self.shard_bits, self.quotient_bits))
+        """Slots of one shard, about a million at most."""
+        return 2 ** min(max(self.quotient_bits - self.shard_bits, 0), _SLOT_BITS)
 
     @property
     def _remainder_bytes(self) -> int:
