@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -26,31 +27,74 @@ from tallyloom.llm.staging import staged
 
 #: Tokens per length class; a rest is planned as if it filled its class.
 STEP = 16
-_CACHED_WORDS = 200_000
+#: Words in the table of recent words, at about 200 bytes each; an older table may be as large.
+_RECENT_WORDS = 1_000_000
+#: Characters of text after which a group of texts is encoded.
+_GROUP = 100_000
 
 
 class WordEncoder:
     """Token ids of texts for a tokenizer that treats white space as a boundary.
 
     Such a tokenizer gives a word the same ids wherever it stands, so the ids
-    of words seen before are looked up. The table is emptied when full.
+    of words seen before are looked up, as bytes of little-endian 32-bit ids.
+    When the table of recent words is full it becomes the older one, whose
+    words move back as they are met again; words out of use are forgotten.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, most_words: int = _RECENT_WORDS):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
-
-    def __call__(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > _CACHED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)), strict=True))
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), "<u4")
+        self.tokenizer, self.most_words = Tokenizer.from_str(definition), most_words
+        self.recent, self.older = {}, {}
+
+    def _learn(self, words: set[str]) -> None:
+        """Put words that the recent table lacks into it, or into a new one if it is full."""
+        if len(self.recent) + len(words) > self.most_words:
+            self.recent, self.older = {}, self.recent
+        met = words & self.older.keys()
+        self.recent.update((word, self.older[word]) for word in met)
+        if new := list(words - met):
+            encoded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4").tobytes()
+            ends = 4 * np.cumsum(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(new)))
+            self.recent.update((word, ids[start:end]) for word, start, end in zip(new, [0, *ends.tolist()], ends.tolist()))
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        found = [list(map(self.recent.get, row)) for row in words]
+        gaps = [(row, ids, at) for row, ids in zip(words, found, strict=True) for at in _gaps(ids)]
+        self._learn({row[at] for row, _, at in gaps})
+        for row, ids, at in gaps:
+            ids[at] = self.recent[row[at]]
+        return [b"".join(ids) for ids in found]
+
+
+def _gaps(ids: list[bytes | None]) -> Iterator[int]:
+    """Where a list has None."""
+    at = -1
+    for _ in range(ids.count(None)):
+        at = ids.index(None, at + 1)
+        yield at
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder per worker process, which keeps its words from task to task."""
+    return WordEncoder(definition)
+
+
+def _groups(texts: pd.Series) -> Iterator[list[str]]:
+    """Successive texts in groups of some length; a text longer than that ends its group."""
+    group, size = [], 0
+    for body in texts:
+        group.append((body or b"").decode("utf-8", "replace"))
+        size += len(group[-1])
+        if size >= _GROUP:
+            yield group
+            group, size = [], 0
+    yield group
 
 
 def token_pieces(text: Column, definition: str, end_id: int, capacity: int, with_ids: bool) -> Column:
@@ -59,11 +103,11 @@ def token_pieces(text: Column, definition: str, end_id: int, capacity: int, with
 
     @F.pandas_udf(f"array<struct<{fields}>>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = WordEncoder(definition)
+        encode, end = _encoder(definition), np.array(end_id, "<u4").tobytes()
         for texts in batches:
             rows = []
-            for body in texts:
-                ids = np.append(encode((body or b"").decode("utf-8", "replace")), np.uint32(end_id))
+            for body in chain.from_iterable(map(encode, _groups(texts))):
+                ids = np.frombuffer(body + end, "<u4")
                 row = []
                 for start in range(0, len(ids), capacity):
                     part = ids[start : start + capacity]
