@@ -7,13 +7,12 @@ half the hash evaluations of plain MinHash. Bands of signature values put
 similar documents into shared buckets.
 
 A bucket never becomes all its pairs. Documents with equal sets are first
-folded into one. Then, in rounds, a few pivots of each bucket are compared
-with the documents that are not yet in the pivot's component; a pivot is then
-done and leaves the bucket. Rounds end when every bucket holds one component,
-so no link that could join two components is left untested, while a bucket of
-thousands of near copies costs a few comparisons each. Texts that merely share
-a long passage also meet in buckets; a byte of each signature value tells most
-of them apart before any whole set is moved.
+folded into one. Then every document of a bucket is compared with one central
+member only. Two documents that are both similar to the centre are linked by
+it. Any other two can only be similar if they differ from the centre in much
+the same shingles, and those are few: a join on the first of these differences
+finds the pairs still worth a test. No link is lost, and a large group of near
+copies costs little more than its number of documents.
 """
 
 from __future__ import annotations
@@ -32,9 +31,6 @@ from tallyloom.llm.words import shingle_hashes, word_hashes
 #: a chance of (1 - 0.8^8)^64, eight in a million; sets of similarity 0.4, such
 #: as texts with one long passage in common, share one with a chance of 4%.
 ROWS, BANDS = 8, 64
-#: Pivots that a bucket offers in its first round; later rounds offer more.
-PIVOTS, PIVOT_GROWTH = 1, 16
-
 #: Standard deviations by which a pair's signatures may fall short of the wanted
 #: similarity before the pair is dropped; a true link does once in a billion.
 SLACK = 6
@@ -146,47 +142,82 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
 
 
+def _differences(percent: int) -> Column:
+    """What a set ``b`` has or lacks against its centre ``a``, as far as a join needs it.
+
+    Two sets x and y of a similarity of at least ``percent`` differ in at most
+    k * (|x| + |y|) shingles, k = (100 - percent) / (100 + percent). If one of
+    them is not similar to the centre, a certain number of their differences
+    from it must therefore be the same, and so must one of the first few in
+    any fixed order. Additions come first, as hardly any two sets share them.
+    """
+    k = (100 - percent) / (100 + percent)
+
+    @F.pandas_udf("differences int, first array<bigint>")
+    def differences(centres: pd.Series, sets: pd.Series, linked: pd.Series) -> pd.DataFrame:
+        rows = []
+        for a, b, near in zip(centres, sets, linked, strict=True):
+            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            changed = np.concatenate([np.setdiff1d(b, a, assume_unique=True), np.setdiff1d(a, b, assume_unique=True)])
+            shared = len(changed) * (1 - k) / 2 if near else (len(changed) - k * (len(a) + len(b))) / (1 + k)
+            rows.append((len(changed), changed[: int(len(changed) - shared + 1e-6) + 1].view(np.int64)))
+        return pd.DataFrame(rows, columns=["differences", "first"])
+
+    return differences(F.col("a_set"), F.col("b_set"), F.col("linked"))
+
+
+def _tested(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that are similar."""
+    likely = _with_both(pairs, sketches, "sketch").where(_maybe_similar(percent)).select("a", "b")
+    return _with_both(likely, sets, "set").where(_similar(percent)).select("a", "b")
+
+
+def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """Add a column of ``values`` for both documents of each pair."""
+    for side in ("a", "b"):
+        pairs = pairs.join(values.select(F.col("doc_id").alias(side), F.col(name).alias(f"{side}_{name}")), side)
+    return pairs
+
+
 def _linked(docs: DataFrame, profiles: DataFrame, copies: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """(node, component) of the distinct sets that link to a smaller doc_id."""
     firsts = profiles.join(copies.select(F.col("first_id").alias("doc_id"), "set_hash"), ["doc_id", "set_hash"], "left_semi")
     entries = firsts.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    members = staged(
-        entries.join(shared, "bucket", "left_semi").select("bucket", "doc_id", "n_shingles", F.col("doc_id").alias("component")), "buckets"
-    )
-    sets = staged(
-        docs.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").select("doc_id", _sets(F.col("text"), shingle_words).alias("set")),
-        "shingle-sets",
-    )
-    sketches = staged(firsts.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").select("doc_id", "sketch"), "sketches")
-    none = members.select(F.col("doc_id").alias("node"), "component").limit(0)
-    groups, pivots = none, PIVOTS
-    while not members.isEmpty():
-        slot = F.pmod(F.xxhash64("doc_id", F.lit(pivots)), F.lit(pivots))
-        chosen = members.groupBy("bucket", slot.alias("slot")).agg(F.min_by(F.struct("doc_id", "n_shingles", "component"), "doc_id").alias("pivot"))
-        tested = members.join(chosen, "bucket")
-        smaller, larger = F.least("n_shingles", "pivot.n_shingles"), F.greatest("n_shingles", "pivot.n_shingles")
-        pairs = tested.where((F.col("component") != F.col("pivot.component")) & (100 * smaller >= percent * larger))
-        pairs = pairs.select(F.greatest("doc_id", "pivot.doc_id").alias("a"), F.least("doc_id", "pivot.doc_id").alias("b")).distinct()
-        likely = (
-            pairs.join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("a_sketch")), "a")
-            .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("b_sketch")), "b")
-            .where(_maybe_similar(percent))
-            .select("a", "b")
-        )
-        confirmed = (
-            likely.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("a_set")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("set").alias("b_set")), "b")
-            .where(_similar(percent))
-            .select("a", "b")
-        )
-        links = staged(confirmed, "links")
-        if not links.isEmpty():
-            groups = components(links.union(groups.select("node", "component")))
-        done = chosen.select("bucket", F.col("pivot.doc_id").alias("doc_id"))
-        left = members.drop("component").join(done, ["bucket", "doc_id"], "left_anti")
-        left = left.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
-        mixed = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = staged(left.join(mixed, "bucket", "left_semi").select("bucket", "doc_id", "n_shingles", "component"), "buckets")
-        pivots *= PIVOT_GROWTH
-    return groups
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = staged(entries.join(shared, "bucket"), "buckets")
+    weights = staged(members.groupBy("doc_id").agg(F.sum("size").alias("weight")), "bucket-members")
+    sets = docs.join(weights.hint("merge"), "doc_id", "left_semi").select("doc_id", _sets(F.col("text"), shingle_words).alias("set"))
+    sets = staged(sets, "shingle-sets")
+    sketches = staged(firsts.join(weights.hint("merge"), "doc_id", "left_semi").select("doc_id", "sketch"), "sketches")
+
+    # The member with the most company in all its buckets is the centre of each.
+    placed = members.join(weights.hint("merge"), "doc_id")
+    central = placed.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("of"), "n_shingles")).alias("c"))
+    central = central.select("bucket", (-F.col("c.of")).alias("centre"), F.col("c.n_shingles").alias("centre_size"))
+    around = staged(members.join(central, "bucket").where("doc_id <> centre").drop("size"), "bucket-centres")
+    smaller, larger = F.least("n_shingles", "centre_size"), F.greatest("n_shingles", "centre_size")
+    pairs = around.where(100 * smaller >= percent * larger).select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
+    links = staged(_tested(pairs, sketches, sets, percent), "links")
+    groups = components(links)
+
+    # Buckets that hold several components besides their centre may hide further links.
+    apart = around.join(groups.hint("merge"), F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = apart.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = apart.join(mixed, "bucket", "left_semi").select(F.col("centre").alias("a"), F.col("doc_id").alias("b"), "n_shingles", "component").distinct()
+    apart = apart.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left").withColumn("linked", F.coalesce("linked", F.lit(False)))
+    changed = _with_both(apart, sets, "set").select("a", "b", "n_shingles", "component", "linked", _differences(percent).alias("d"))
+    changed = staged(changed.select("a", "b", "n_shingles", "component", "linked", "d.differences", F.posexplode("d.first").alias("at", "shingle")), "differences")
+    further = staged(_tested(_alike_apart(changed, percent), sketches, sets, percent), "links")
+    return components(links.union(further))
+
+
+def _alike_apart(changed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that share enough differences from a centre to be similar."""
+    x, y = changed.where("not linked").alias("x"), changed.alias("y")
+    most = (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent) / (100 + percent)
+    shared = (F.col("x.differences") + F.col("y.differences") - most) / 2 - 1e-6
+    fits = (F.col("x.at") <= F.col("x.differences") - shared) & (F.col("y.at") <= F.col("y.differences") - shared)
+    once = F.col("y.linked") | (F.col("x.b") < F.col("y.b"))
+    same = (F.col("x.a") == F.col("y.a")) & (F.col("x.shingle") == F.col("y.shingle"))
+    found = x.join(y.hint("merge"), same & (F.col("x.component") != F.col("y.component")) & fits & once)
+    return found.select(F.greatest("x.b", "y.b").alias("a"), F.least("x.b", "y.b").alias("b")).distinct()
