@@ -7,6 +7,10 @@ by its random odds divided by its inclusion odds. Taking the ranking from the
 front gives a sample of fixed size whose inclusion chances may differ from
 document to document. Random numbers come from a hash of the document, so
 reruns and lost executors draw the same sample.
+
+Tables with a few rows per source are written before they are joined. Spark
+then knows their size and sends them to the documents, instead of gathering a
+source's documents in one task; it would sort both sides if they were large.
 """
 
 from __future__ import annotations
@@ -29,10 +33,11 @@ def fill_to_caps(parts: DataFrame, group: list[str], total: Column, weight: str,
     """Add ``name``: shares of ``total`` by weight, none above its cap.
 
     What caps cut off goes to the others by weight, until none is above. With
-    caps that sum to less than the total, every share is its cap. Parts of a
-    group are few (sources, levels), as one task orders them.
+    caps that sum to less than the total, every share is its cap. A part whose
+    cap is 0 takes nothing and leaves its weight out. Parts of a group are few
+    (sources, levels), as one task orders them.
     """
-    by_need = Window.partitionBy(*group).orderBy(F.desc(F.try_divide(F.col(weight), F.col(cap))), weight, cap)
+    by_need = Window.partitionBy(*group).orderBy(F.desc_nulls_first(F.try_divide(F.col(weight), F.col(cap))), weight, cap)
     capped = F.coalesce(F.sum(cap).over(by_need.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     open_weight = F.sum(weight).over(by_need.rowsBetween(0, Window.unboundedFollowing))
     level = F.try_divide(total - capped, open_weight)
@@ -83,6 +88,7 @@ def sample_mix(docs: DataFrame, targets: DataFrame, size: Column, preference: Co
     grades = drawn.groupBy("source", "grade").agg(F.sum("size").alias("words")).withColumn("pull", F.col("words") * F.col("grade"))
     grades = fill_to_caps(grades.join(wanted, same_source), ["source"], F.col("part"), "pull", "words", "chosen")
     chances = grades.select(F.col("source").alias("of"), F.col("grade").alias("of_grade"), F.coalesce(F.try_divide("chosen", "words"), F.lit(0.0)).alias("chance"))
+    chances = staged(chances, "mix-chances")
     odds = F.col("uniform") / (1 - F.col("uniform")) * (1 - F.col("chance")) / F.col("chance")
     rank = F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(1.0)  # from 0 to 1, in the order of the odds
     ranked = drawn.join(chances, same_source & (F.col("grade") == F.col("of_grade"))).withColumn("rank", rank).drop("of", "of_grade")
@@ -102,9 +108,9 @@ def _take_from_front(ranked: DataFrame) -> DataFrame:
     """
     fine = F.least(F.floor(F.col("rank") * _BINS * _BINS), F.lit(_BINS * _BINS - 1)).cast("bigint")
     binned = ranked.withColumns({"fine": fine, "coarse": F.floor(fine / _BINS).cast("bigint")})
-    coarse = _crossing(binned, "coarse", F.lit(0))
+    coarse = staged(_crossing(binned, "coarse", F.lit(0)), "mix-bins")
     inside = binned.join(coarse.select("of", F.col("bin").alias("coarse_bin"), F.col("before").alias("coarse_before")), F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    exact = _crossing(inside.where("coarse = coarse_bin"), "fine", F.col("coarse_before"))
+    exact = staged(_crossing(inside.where("coarse = coarse_bin"), "fine", F.col("coarse_before")), "mix-bins")
     marked = binned.join(exact, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
     order = Window.partitionBy("source").orderBy("rank", "row").rowsBetween(Window.unboundedPreceding, -1)
     last = marked.where("fine = bin").withColumn("ahead", F.col("before") + F.coalesce(F.sum("size").over(order), F.lit(0)))
@@ -119,15 +125,15 @@ def _close_gaps(taken: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("source", "extra").orderBy(towards_cut, "row"))
     near = taken.where("size > 0").withColumn("place", place).where(F.col("place") <= _AT_CUT)
     gaps = taken.groupBy(F.col("source").alias("of")).agg((F.first("part") - F.sum(F.col("size") * F.col("extra"))).alias("gap"))
-    near = near.join(gaps, F.col("source").eqNullSafe(F.col("of"))).select("of", "row", "size", "extra", "gap")
-    moved = near.groupBy("of").applyInPandas(_best_moves, "moved bigint")
+    near = near.join(gaps, F.col("source").eqNullSafe(F.col("of"))).select("of", "row", "rank", "size", "extra", "gap")
+    moved = staged(near.groupBy("of").applyInPandas(_best_moves, "moved bigint"), "mix-moves")
     changed = taken.join(moved, F.col("row") == F.col("moved"), "left")
     return changed.withColumn("extra", F.when(F.col("moved").isNull(), F.col("extra")).otherwise(1 - F.col("extra")))
 
 
 def _best_moves(near: pd.DataFrame) -> pd.DataFrame:
     """Rows to move so that the sizes moved in, less those moved out, sum to the gap."""
-    near = near.sort_values("row")
+    near = near.sort_values(["rank", "size", "row"])  # the same order however rows are dealt out
     change = np.append(np.where(near.extra == 1, -near["size"], near["size"]), 0)  # the last one moves nothing
     miss = np.abs(near.gap.iloc[0] - change[:, None] - change[None, :])
     np.fill_diagonal(miss[:-1, :-1], np.inf)

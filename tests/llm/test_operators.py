@@ -88,6 +88,21 @@ def test_near_duplicates_equal_brute_force(spark, sf_dir, odd, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_a_crowd_of_near_copies(spark):
+    """Made-up copies of one text, changed at up to every third word, some of them like each other only."""
+    rng = np.random.default_rng(5)
+    base, texts = [f"w{i}" for i in rng.integers(0, 60, 150)], []
+    for i in range(240):
+        words = list(texts[rng.integers(i - 20, i)]) if i % 3 == 2 and i > 20 else list(base)
+        for at in rng.integers(0, 150, rng.integers(0, 25)):
+            words[at] = f"x{rng.integers(0, 500)}"
+        texts.append(words)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id bigint, text string")
+    want = _brute_components({r.doc_id: _pairs(r.text) for r in docs.collect()})
+    assert len(set(want.values())) > 5
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, 2, 80).collect()} == want
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (7, 7)], "a bigint, b bigint")
     assert {tuple(r) for r in components(edges).collect()} == {(i, 1) for i in range(2, 41)} | {(51, 50)}
@@ -120,6 +135,28 @@ def test_targets_stop_at_their_cap(spark):
     assert got == {"a": 30.0, "b": 300.0, None: 670.0}
 
 
+def _shared_out(sizes, cycle, most):
+    """Targets by a plain loop: cap what is above, share the rest anew."""
+    names = sorted(sizes, key=lambda n: (n is None, n))
+    weights, capped = {n: cycle[i % len(cycle)] for i, n in enumerate(names)}, set()
+    while True:
+        left = sum(sizes.values()) - sum(most * sizes[n] for n in capped)
+        total = sum(w for n, w in weights.items() if n not in capped)
+        share = {n: most * sizes[n] if n in capped else left * weights[n] / total for n in names}
+        above = {n for n in names if n not in capped and share[n] > most * sizes[n]}
+        if not above:
+            return share
+        capped |= above
+
+
+def test_targets_equal_a_plain_loop(spark):
+    rng = np.random.default_rng(4)
+    cases = [{"a": 0, "b": 100, "c": 100}, {"a": 0, "b": 0}, *({f"s{i:02d}": int(n) for i, n in enumerate(rng.geometric(0.002, 9) * rng.integers(0, 2, 9))} | {None: 50} for _ in range(4))]
+    for sizes in cases:
+        table = spark.createDataFrame(list(sizes.items()), "source string, source_size bigint")
+        assert {r.source: r.target for r in source_targets(table, (5, 2, 1), 3).collect()} == pytest.approx(_shared_out(sizes, (5, 2, 1), 3))
+
+
 def test_packing_keeps_every_token(odd, none):
     from tokenizers import Tokenizer
 
