@@ -32,9 +32,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages that earlier documents have; copies that lose every word go."""
-    shorter = drop_repeated_lines(docs).where((F.col("words_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    length = F.when(F.col("words_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return shorter.withColumn("n_chars", length.cast("bigint")).select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))  # apart from the operator's own columns
+    shorter = drop_repeated_lines(rows).where((F.col("words_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    length = F.when(F.col("words_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars")).cast("bigint")
+    changed = {"text": F.col("text"), "n_chars": length}
+    return shorter.select(*(changed.get(name, F.col("row").getField(name)).alias(name) for name in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +55,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     content = [*docs.columns, *(F.col(name).isNull() for name in docs.columns)]
     rows = docs.withColumn("_row", F.array(F.xxhash64(*content), F.xxhash64(F.lit(1), *content)))
     drawn = mix_by_weight(rows.withColumn("doc_id", F.col("_row"))).where("copies > 0")
-    copies = drawn.groupBy(F.col("doc_id").alias("_row")).agg(F.sum("copies").alias("copies"))
-    repeats = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    copies = drawn.groupBy(F.col("doc_id").alias("_row")).agg(F.sum("copies").alias("_copies"))
+    repeats = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
     return rows.dropDuplicates(["_row"]).join(copies.hint("merge"), "_row").withColumn("_copy", repeats).select(*docs.columns)
 
 
