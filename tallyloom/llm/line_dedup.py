@@ -127,7 +127,7 @@ def drop_repeated_lines(docs: DataFrame, run_words: int = 40, sure_words: int =
 
     ``docs`` needs doc_id (integer) and text; the result has all its columns,
     the text without repeated passages, lines_removed (lines that went whole)
-    and words_removed. Documents count as earlier by doc_id. Repeated passages
+    and words_removed, which replace columns of these names. Documents count as earlier by doc_id. Repeated passages
     of ``sure_words`` words are always found, also inside longer lines; shorter
     ones down to ``run_words`` may be. White space is not compared, and
     passages shorter than that stay, however common. Of words that repeat
@@ -154,5 +154,5 @@ def drop_repeated_lines(docs: DataFrame, run_words: int = 40, sure_words: int =
         docs.join(removed.hint("merge"), "doc_id", "left")
         .withColumn("_cut", _cut(F.col("text"), F.col("_starts"), run_words))
         .withColumn("text", F.when(F.col("_starts").isNull(), F.col("text")).otherwise(F.col("_cut.text").cast("string")))
-        .select(*docs.columns, F.col("_cut.lines").alias("lines_removed"), F.col("_cut.words").alias("words_removed"))
+        .select(*(c for c in docs.columns if c not in ("lines_removed", "words_removed")), F.col("_cut.lines").alias("lines_removed"), F.col("_cut.words").alias("words_removed"))
     )

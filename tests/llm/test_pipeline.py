@@ -30,3 +30,16 @@ def test_without_labels_no_document_counts_as_toxic(spark, scratch_dir):
     spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
     docs = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id bigint, text string")
     assert corpus_pipeline.drop_toxic(spark, docs, scratch_dir).count() == 2
+
+
+def test_columns_named_like_the_operators_own(spark, scratch_dir):
+    """Made-up documents with clashing names, and none at all."""
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    extra = "copies int, words_removed int, lines_removed int, row int, rank int, component_id int"
+    rows = [(i, f"{w} " * 60, "en", s, 9, 1, 2, 3, 4, 5, 6) for i, (w, s) in enumerate([("one", "a"), ("two", "a"), ("six", None), (None, "b")])]
+    for some in (rows, []):
+        docs = spark.createDataFrame(some, f"doc_id bigint, text string, lang string, source string, n_chars bigint, {extra}")
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = staged(stage(spark, docs, scratch_dir), "test")
+        assert bool(some) == (docs.count() > 0) and (docs.count() == docs.where("copies = 1 and words_removed = 2 and row = 4").count())
+        assert corpus_pipeline.pack(spark, docs, scratch_dir).where("start = 0").count() == docs.count()
