@@ -193,3 +193,29 @@ def top_words_deduped(lines: DataFrame, k: int = 100) -> DataFrame:
 def combiner_loss_words(lines: DataFrame, k: int = 100) -> DataFrame:
     """How much each leading word loses to per-file top-k truncation."""
     return combiner_loss(words_per_split(lines, "file"), "file", "word", k)
+
+
+def keywords_per_file(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The k words that set each file apart: file, word, cnt, score, rank.
+
+    A word scores its occurrences in the file times the logarithm of how many
+    times more files there are than files that have it; words of every file
+    are left out. Files read twice count once.
+    """
+    once = dedupe_text_lines(lines)
+    files = lines.select(F.count_distinct("file")).scalar()
+    counts = count_by(letter_words(once, keep=("file",)), "file", "word")
+    spread = counts.groupBy("word").agg(F.count("*").alias("found_in")).where(F.col("found_in") < files)
+    scored = counts.join(spread, "word").select("file", "word", "cnt", F.round(F.col("cnt") * F.log(files / F.col("found_in")), 6).alias("score"))
+    return top_k_per_group(scored, ["file"], "word", k, measure="score")
+
+
+def word_counts_by_lang(lines: DataFrame, text_files: DataFrame) -> DataFrame:
+    """Letter-word counts per collection and language of the files: collection, lang, word, cnt.
+
+    ``text_files`` (file, lang) is the corpus catalogue. Files it lacks, and
+    those without a language, are counted under a null lang.
+    """
+    counts = count_by(letter_words(lines, keep=("file",)), "file", "word")
+    placed = counts.join(text_files.select("file", "lang"), "file", "left").withColumn("collection", collection_of())
+    return merge_partials(placed, ["collection", "lang", "word"], ["cnt"]).select("collection", "lang", "word", "cnt")

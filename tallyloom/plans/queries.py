@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.operators import access_log as A
 from tallyloom.operators import approx as X
 from tallyloom.operators import billing as B
+from tallyloom.operators import distributions as D
+from tallyloom.operators import sessions as S
+from tallyloom.operators import word_index as N
 from tallyloom.operators import words as W
-from tallyloom.sources.tables import log_lines, log_stream, text_lines, text_stream, totals_lines
+from tallyloom.sources.tables import log_lines, log_stream, read_table, text_lines, text_stream, totals_lines
 from tallyloom.sources.workspace import fresh_folder
 from tallyloom.streaming import ingest as I
 from tallyloom.streaming import running as R
@@ -353,3 +356,41 @@ def word_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     if table is None:
         return spark.createDataFrame([], "word string, cnt bigint")
     return table.select("word", "cnt")
+
+
+# Clients and distributions --------------------------------------------------
+
+
+def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.client_sessions(log_lines(spark, data_dir))
+
+
+def distribution_billing_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    log_files = read_table(spark, data_dir, "log_files")
+    return D.distribution_billing_run(log_lines(spark, data_dir), log_files, fresh_folder(spark, "distribution-bills"))
+
+
+def peak_bandwidth_by_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.peak_bandwidth(log_lines(spark, data_dir), read_table(spark, data_dir, "log_files"))
+
+
+def reconcile_distribution_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    log_files, billed = (read_table(spark, data_dir, name) for name in ("log_files", "billed_usage"))
+    return D.reconcile_bills(log_lines(spark, data_dir), log_files, billed)
+
+
+# Corpus search and vocabulary -----------------------------------------------
+
+
+def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = fresh_folder(spark, "word-index")
+    N.write_word_index(N.word_index(text_lines(spark, data_dir)), path)
+    return spark.read.parquet(path).drop("bucket")
+
+
+def keywords_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.keywords_per_file(text_lines(spark, data_dir))
+
+
+def word_counts_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.word_counts_by_lang(text_lines(spark, data_dir), read_table(spark, data_dir, "text_files"))

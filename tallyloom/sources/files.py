@@ -33,15 +33,22 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     last line, and an empty file has no lines.
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    return _numbered(raw.select(F.col("_metadata.file_path").alias("file"), "value"), "file")
+
+
+def read_grouped_files(spark: SparkSession, path: str, by: str) -> DataFrame:
+    """Numbered lines of files that :func:`write_grouped_files` saved by one
+    text column: that column, line_no, line."""
+    raw = spark.read.schema(f"value string, `{by}` string").text(path, wholetext=True)
+    return _numbered(raw.select(by, "value"), by)
+
+
+def _numbered(files: DataFrame, key: str) -> DataFrame:
+    """One row per line of whole files given as (key, value)."""
     body = F.regexp_replace(F.col("value"), r"(\r\n|\r|\n)\z", "")
-    numbered = raw.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.when(F.col("value") == "", F.array().cast("array<string>"))
-        .otherwise(F.split(body, r"\r\n|\r|\n"))
-        .alias("lines"),
-    )
-    exploded = numbered.select("file", F.posexplode("lines").alias("pos", "line"))
-    return exploded.select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, r"\r\n|\r|\n"))
+    exploded = files.select(key, F.posexplode(lines).alias("pos", "line"))
+    return exploded.select(key, (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def write_single_file(df: DataFrame, path: str, line: str, order: Sequence[str], mode: str = "errorifexists") -> None:

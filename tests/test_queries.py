@@ -17,7 +17,7 @@ from tallyloom.plans.oracles import reference_sql
 from tallyloom.sources.tables import log_lines, text_lines
 
 SQL = reference_sql()
-TABLES = ["log_lines", "text_lines", "totals_lines"]
+TABLES = ["log_lines", "text_lines", "totals_lines", "log_files", "billed_usage", "text_files"]
 
 
 @pytest.fixture(scope="module")
