@@ -28,6 +28,9 @@ BLOCK_WORDS = 2_000_000
 #: Phrase occurrences counted in one shard, on average at most.
 SHARD_PHRASES = 4_000_000
 
+#: Parts in which the phrases of a language are ranked before the best of all.
+PARTS = 64
+
 _BREAK = b"\xff"  # stands in no UTF-8 text
 _LETTERS = bytes(0xFF if byte in b".,;:!?\n\x0b\x0c\r" else byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
 _BLOCKS = "block bigint, lang string, words array<string>, counts array<bigint>, codes binary"
@@ -127,8 +130,10 @@ def phrase_collocations(docs: DataFrame, least: int = 10, absorbed_percent: int
 
     totals = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, n: total + n)).alias("all"))
     ranked = _scored(phrases, words, absorbed_percent)
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = F.desc("score"), F.desc("a"), "phrase"
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))  # so that a language's phrases don't all meet in one task
+    ranked = ranked.withColumn("part", part).withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order)))
+    ranked = ranked.where(F.col("rank") <= top).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", F.col("all").alias("n"), "score")
 
 
