@@ -69,10 +69,14 @@ def with_charges(
     )
 
 
+def whole_usage(logs: DataFrame) -> DataFrame:
+    """Bytes and requests of all well-formed lines; bytes are a decimal, as sums may pass 64 bits."""
+    return sum_usage(usage_lines(logs).select(F.col("bytes").cast("decimal(20,0)").alias("bytes")))
+
+
 def cdn_usage(logs: DataFrame) -> DataFrame:
     """Whole-log totals as two rows: ('bytes', B) and ('requests', R)."""
-    sizes = usage_lines(logs).select(F.col("bytes").cast("decimal(20,0)").alias("bytes"))  # sums may pass 64 bits
-    return usage_as_pairs(sum_usage(sizes)).orderBy("metric")
+    return usage_as_pairs(whole_usage(logs)).orderBy("metric")
 
 
 def cdn_bill(logs: DataFrame, per_gb: float = PER_GB_EUR, per_request: float = PER_REQUEST_EUR) -> DataFrame:
@@ -237,7 +241,7 @@ def totals_lines_of(usage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def cdn_usage_totals_file(logs: DataFrame) -> DataFrame:
-    return totals_lines_of(sum_usage(usage_lines(logs))).orderBy("line_no")
+    return totals_lines_of(whole_usage(logs)).orderBy("line_no")
 
 
 def cdn_bill_two_stage(

@@ -45,6 +45,26 @@ def distribution_usage(logs: DataFrame, log_files: DataFrame) -> DataFrame:
     return usage.groupBy("distribution").agg(F.sum("bytes").alias("bytes"), F.sum("requests").alias("requests"))
 
 
+def daily_usage(logs: DataFrame, log_files: DataFrame) -> DataFrame:
+    """Bytes and requests of each distribution and day that has a log file, be it without lines."""
+    usage = _named(log_files).join(_file_usage(logs), "file", "left")
+    return usage.groupBy("distribution", "day").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("bytes", "requests")))
+
+
+def hourly_usage(logs: DataFrame, log_files: DataFrame) -> DataFrame:
+    """Bytes and requests of each distribution and UTC hour with traffic.
+
+    Lines dated more than a day off their log file's day come from a wrong
+    clock and are left out.
+    """
+    hour = L.utc_hour_start(L.request_time("line"))
+    parsed = logs.select("log_id", "file", "line_no", hour.alias("hour_start"), L.bytes_of("line").alias("bytes"))
+    counted = first_deliveries(parsed).where("hour_start is not null and bytes is not null")
+    hours = counted.groupBy("file", "hour_start").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("requests")).join(_named(log_files), "file")
+    near = hours.where(F.abs(F.datediff(L.utc_day("hour_start"), "day")) <= 1)
+    return near.groupBy("distribution", "hour_start").agg(F.sum("bytes").alias("bytes"), F.sum("requests").alias("requests"))
+
+
 def unassigned_log_files(logs: DataFrame, log_files: DataFrame) -> DataFrame:
     """Log files whose traffic no bill holds, as they have no distribution."""
     return logs.select("file").distinct().join(_named(log_files), "file", "left_anti")

@@ -7,12 +7,16 @@ They are thin: read the table, hand it to the operator that does the work.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import access_log as A
 from tallyloom.operators import approx as X
 from tallyloom.operators import billing as B
 from tallyloom.operators import distributions as D
+from tallyloom.operators import ledger as G
+from tallyloom.operators import patterns as T
 from tallyloom.operators import sessions as S
 from tallyloom.operators import word_index as N
 from tallyloom.operators import words as W
@@ -334,7 +338,7 @@ def streaming_bill_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     state = fresh_folder(spark, "ingest_access_logs")
     I.ingest_job(log_stream(spark, data_dir), state).awaitTermination()
-    return I.requests_table(spark, state)
+    return I.requests_table(spark, state).select(*I.REQUEST_COLUMNS)
 
 
 def daily_usage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,6 +383,21 @@ def reconcile_distribution_bills(spark: SparkSession, data_dir: str) -> DataFram
     return D.reconcile_bills(log_lines(spark, data_dir), log_files, billed)
 
 
+def unusual_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.unusual_hours(D.hourly_usage(log_lines(spark, data_dir), read_table(spark, data_dir, "log_files")))
+
+
+def bill_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.forecast_bill(D.daily_usage(log_lines(spark, data_dir), read_table(spark, data_dir, "log_files")))
+
+
+def usage_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All entries up to the run that books the last line."""
+    folder = fresh_folder(spark, "usage-ledger")
+    G.book_usage(log_lines(spark, data_dir), read_table(spark, data_dir, "log_files"), folder, upto=datetime.date.max)
+    return G.read_ledger(spark, folder)
+
+
 # Corpus search and vocabulary -----------------------------------------------
 
 

@@ -14,7 +14,7 @@ aggregation, ``<name>/rows`` and ``<name>/checkpoint`` per side table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from tallyloom.operators.access_log import with_domain
 from tallyloom.operators.aggregate import top_k
 from tallyloom.operators.billing import usage_as_pairs, with_charges
 from tallyloom.operators.words import letter_words
+from tallyloom.sources.tables import table_exists
 from tallyloom.streaming.changelog import append_changes, current_rows, has_changes
 
 
@@ -41,14 +42,18 @@ def start_changelog(
     keys: Sequence[str] = (),
     available_now: bool = True,
     interval: str | None = None,
+    then: Callable[[SparkSession], None] = lambda spark: None,
 ) -> StreamingQuery:
     """Run an aggregation on ``keys`` in update mode into the change-log
-    table ``<state_dir>/<name>``, compacting it now and then."""
-    writer = (
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{state_dir}/{name}/checkpoint")
-        .foreachBatch(append_changes(f"{state_dir}/{name}", list(keys)))
-    )
+    table ``<state_dir>/<name>``, compacting it now and then. ``then`` runs
+    after each micro-batch, and again if that is repeated after a stop."""
+    append = append_changes(f"{state_dir}/{name}", list(keys))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append(batch, batch_id)
+        then(batch.sparkSession)
+
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", f"{state_dir}/{name}/checkpoint").foreachBatch(write)
     return _trigger(writer, available_now, interval).start()
 
 
@@ -84,7 +89,8 @@ def usage_totals_job(logs: DataFrame, state_dir: str, **trigger) -> list[Streami
     (log_id, line) go to the ``malformed`` side table."""
     sizes = logs.select("log_id", "line", L.bytes_of("line").alias("bytes"))
     totals = sizes.where(F.col("bytes").isNotNull()).agg(
-        F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("requests")
+        F.sum(F.col("bytes").cast("decimal(20,0)")).alias("bytes"),  # may pass 64 bits
+        F.count(F.lit(1)).alias("requests"),
     )
     bad = sizes.where(F.col("bytes").isNull()).select("log_id", "line")
     return [
@@ -101,8 +107,8 @@ def usage_totals_view(spark: SparkSession, state_dir: str) -> DataFrame:
     else:
         wide = spark.range(1).select(F.lit(None).cast("bigint").alias("bytes"), F.lit(None).cast("bigint").alias("requests"))
     wide = wide.select(
-        F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"),
-        F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
+        F.coalesce("bytes", F.lit(0)).alias("bytes"),
+        F.coalesce("requests", F.lit(0)).alias("requests"),
     )
     return usage_as_pairs(wide).orderBy("metric")
 
@@ -146,7 +152,8 @@ def hourly_usage_job(logs: DataFrame, state_dir: str, limit_hours: int = 2, **tr
     A line is late when it was received more than ``limit_hours`` after
     its request hour ended; late lines are counted in their hour's
     ``late_lines`` and written to the ``late`` side table. The state is one
-    small row per hour, however much data flows through.
+    small row per hour, however much data flows through. Once an hour's bytes
+    and requests are final, they are appended to ``closed_hours``.
     """
     rows = counted_lines(logs, keep=["log_id", "file", "line_no", "received_at"]).withColumn(
         "hour_start", L.utc_hour_start("request_time")
@@ -161,7 +168,7 @@ def hourly_usage_job(logs: DataFrame, state_dir: str, limit_hours: int = 2, **tr
     )
     late = rows.where(F.col("late")).select("log_id", "file", "line_no", "hour_start", "request_time", "received_at")
     return [
-        start_changelog(hourly, state_dir, "hourly", ["hour_start"], **trigger),
+        start_changelog(hourly, state_dir, "hourly", ["hour_start"], then=lambda spark: emit_closed_hours(spark, state_dir, limit_hours), **trigger),
         start_side_table(late, state_dir, "late", **trigger),
     ]
 
@@ -178,6 +185,16 @@ def hourly_usage_view(spark: SparkSession, state_dir: str, limit_hours: int = 2,
     return hourly.select("hour_start", "bytes", "requests", "late_lines")
 
 
+def emit_closed_hours(spark: SparkSession, state_dir: str, limit_hours: int = 2) -> None:
+    """Append the hours that have closed and are not there yet to the table ``closed_hours``."""
+    path = f"{state_dir}/closed_hours"
+    closed = hourly_usage_view(spark, state_dir, limit_hours, closed_only=True).drop("late_lines")
+    if table_exists(spark, path):
+        closed = closed.join(spark.read.parquet(path), "hour_start", "left_anti")
+    if not closed.isEmpty():
+        closed.coalesce(1).write.mode("append").parquet(path)  # one file, so a stopped write leaves all or none
+
+
 def daily_bill_job(logs: DataFrame, state_dir: str, **trigger) -> list[StreamingQuery]:
     """Running bytes and requests per UTC request day; late rows update
     their day whenever they arrive."""

@@ -156,3 +156,10 @@ def test_report_from_totals_files(spark):
         "Price for requests: 1.50 EUR",
         "Total CDN cost: 1.74 EUR",
     ]
+
+
+def test_totals_beyond_64_bits(spark, make_logs, scratch_dir):
+    """Two made-up responses whose sizes add up to 2^64 - 2."""
+    logs = make_logs([f"a.org - - [] {2**63 - 1}"] * 2)
+    assert B.cdn_usage_totals_file(logs).first()["line"] == "bytes\t1.8446744073709552E19"
+    assert B.cdn_bill_two_stage(logs, f"{scratch_dir}/totals").first()["total_gb"] == 2.0**34

@@ -5,6 +5,8 @@ All log lines here are made up for the tests.
 
 import datetime
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyloom.operators import access_log as A
@@ -158,16 +160,39 @@ def test_ingest_dedupes_and_quarantines(spark, scratch_dir):
     assert table.agg(F.max("log_id")).first()[0] == 21
     assert I.quarantine_table(spark, state).count() == 1
     # Replaying the first micro-batch (as after a stop) adds nothing.
-    I.append_batch(f"{state}/arrivals")(spark.createDataFrame(first, LOG_SCHEMA), 0)
+    I.merge_batch(state)(spark.createDataFrame(first, LOG_SCHEMA), 0)
     assert I.requests_table(spark, state).count() == 21
     assert I.quarantine_table(spark, state).count() == 1
     # Made up: a copy cut off before its date adds no row; a smaller log_id that comes late wins.
     file, line_no, host = first[0][1], first[0][2], "late.example.org"
     cut_off = [(500, file, line_no, t, "x"), (0, file, line_no, t, f"{host} - - [01/Nov/2026:10:00:00 +0000] \"GET / HTTP/1.1\" 200 7")]
-    I.append_batch(f"{state}/arrivals")(spark.createDataFrame(cut_off, LOG_SCHEMA), 2)
+    I.merge_batch(state)(spark.createDataFrame(cut_off, LOG_SCHEMA), 2)
     table = I.requests_table(spark, state)
     assert table.count() == 21
     assert [r["host"] for r in table.where((F.col("file") == file) & (F.col("line_no") == line_no)).collect()] == [host]
+    # A plain reader finds two tables laid out by day; only the replaced row is left in them.
+    assert spark.read.parquet(f"{state}/tables/content=requests").where("day = '2026-11-01'").count() == 21
+    assert spark.read.parquet(f"{state}/tables/content=quarantine").count() == 1
+
+
+def test_ingest_stopped_before_the_replaced_rows_were_listed(spark, scratch_dir, monkeypatch):
+    """The repeated micro-batch lists them and adds no row."""
+    line = 'h.org - - [01/Nov/2026:10:00:00 +0000] "GET / HTTP/1.1" 200 '
+    received = datetime.datetime(2026, 11, 1, 12)
+    late, early = (spark.createDataFrame([(log_id, "f", 1, received, line + str(log_id))], LOG_SCHEMA) for log_id in (9, 3))
+    I.merge_batch(scratch_dir)(late, 0)
+    written = DataFrameWriter.parquet
+
+    def stop(self, path, *args, **kwargs):
+        if path.endswith("/replaced"):
+            raise InterruptedError
+        written(self, path, *args, **kwargs)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(DataFrameWriter, "parquet", stop)
+        I.merge_batch(scratch_dir)(early, 1)
+    I.merge_batch(scratch_dir)(early, 1)
+    assert [r["bytes"] for r in I.requests_table(spark, scratch_dir).collect()] == [3]
 
 
 def test_closed_hours_are_those_past_their_on_time_window(spark, scratch_dir):
@@ -180,3 +205,10 @@ def test_closed_hours_are_those_past_their_on_time_window(spark, scratch_dir):
     closed = [r["hour_start"].hour for r in R.hourly_usage_view(spark, state, closed_only=True).collect()]
     assert closed == [10]
     assert sorted(r["hour_start"].hour for r in R.hourly_usage_view(spark, state).collect()) == [10, 12]
+    # Hour 10 had late lines only. Later lines close hour 12; more of hour 10 and a repeated step change no closed hour.
+    later = t + datetime.timedelta(hours=4)
+    _write_part(spark, data, "part=2", _log_rows(90, 5, "cdn-logs/e1/c.log", 10, later) + _log_rows(99, 5, "cdn-logs/e1/d.log", 16, later))
+    R.wait_all(R.hourly_usage_job(stream_table(spark, data, "log_lines", LOG_COLUMNS), state))
+    R.emit_closed_hours(spark, state)
+    emitted = spark.read.parquet(f"{state}/closed_hours").collect()
+    assert sorted((r["hour_start"].hour, r["bytes"], r["requests"]) for r in emitted) == [(10, 0, 0), (12, 1000, 5)]
