@@ -28,6 +28,9 @@ from tallyloom.sources.files import read_grouped_files, write_report_run
 
 INTERVAL_SECONDS = 300
 
+# The size in `... "GET / HTTP/1.1" 200 5120 "referrer"`, whatever follows it.
+SIZE_AFTER_STATUS = r'^[^"]*"[^"]*"[ \t\r\n\f]+[0-9]{3}[ \t\r\n\f]+(-|[+-]?[0-9]+)(?:[ \t\r\n\f]|\z)'
+
 
 def _file_usage(logs: DataFrame) -> DataFrame:
     """Bytes and well-formed lines of every log file that has any line."""
@@ -144,3 +147,22 @@ def reconcile_bills(logs: DataFrame, log_files: DataFrame, billed_usage: DataFra
     days = logged.unionByName(billed, allowMissingColumns=True).groupBy("distribution", "day").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in amounts))
     gb, requests = (F.col("billed_bytes") - F.col("logged_bytes")) / BYTES_PER_GB, F.col("billed_requests") - F.col("logged_requests")
     return days.withColumn("cost_gap", gb * PER_GB_EUR + requests * PER_REQUEST_EUR).select("distribution", "day", *amounts[:4], "cost_gap", "missing_files")
+
+
+def recover_unbilled_usage(logs: DataFrame, log_files: DataFrame, quarantine: str) -> DataFrame:
+    """Traffic that no bill holds because text follows the size of its log line.
+
+    Some servers append fields such as the referrer. There the size is read
+    from its place after the request and the status. Returns distribution,
+    day, requests, bytes and cost in EUR. Unbilled lines that stay unreadable
+    are written with their text to the new Parquet table ``quarantine``.
+    """
+    size = F.regexp_extract("line", SIZE_AFTER_STATUS, 1)
+    recovered = F.when(~L.size_ok("line"), F.when(size == "-", F.lit(0).cast("bigint")).otherwise(size.try_cast("bigint")))
+    unreadable = ~L.size_ok("line") & recovered.isNull()
+    parsed = logs.select("log_id", "file", "line_no", recovered.alias("bytes"), unreadable.alias("unreadable"), F.when(unreadable, F.col("line")).alias("line"))
+    first = first_deliveries(parsed)
+    first.where("unreadable").select("file", "line_no", "log_id", "line").write.parquet(quarantine)
+    files = first.where("bytes is not null").groupBy("file").agg(F.count("*").alias("requests"), F.sum("bytes").alias("bytes"))
+    days = files.join(_named(log_files), "file").groupBy("distribution", "day").agg(F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
+    return days.withColumn("cost", F.col("bytes") / BYTES_PER_GB * PER_GB_EUR + F.col("requests") * PER_REQUEST_EUR)

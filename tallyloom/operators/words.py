@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import (
     starts_with_letter,
     tokens,
+    utf16_key,
     utf16_length,
 )
 from tallyloom.operators.aggregate import (
@@ -219,3 +220,29 @@ def word_counts_by_lang(lines: DataFrame, text_files: DataFrame) -> DataFrame:
     counts = count_by(letter_words(lines, keep=("file",)), "file", "word")
     placed = counts.join(text_files.select("file", "lang"), "file", "left").withColumn("collection", collection_of())
     return merge_partials(placed, ["collection", "lang", "word"], ["cnt"]).select("collection", "lang", "word", "cnt")
+
+
+def word_collocations(lines: DataFrame, k: int = 100) -> DataFrame:
+    """The k pairs of neighbouring letter words that chance explains least.
+
+    Returns first_word, second_word, cnt, score (log-likelihood ratio, three
+    decimals) and rank. Pairs that occur once, or no more often than chance
+    would have it, never rank. Lines that were read twice count once.
+    """
+    found = tokens("line")
+    pairs = F.zip_with(found, F.slice(found, 2, F.size(found)), lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word")))
+    rows = dedupe_text_lines(lines).where("line is not null").select(F.explode(pairs).alias("p")).select("p.*")
+    words = ["first_word", "second_word"]
+    counts = rows.where(starts_with_letter(words[0]) & starts_with_letter(words[1])).groupBy(*words).agg(F.count("*").alias("cnt"))
+    n = counts.select(F.sum("cnt").cast("double")).scalar()
+    joined = counts.where("cnt > 1")
+    for word, total in zip(words, ("a", "b"), strict=True):
+        joined = joined.join(counts.groupBy(word).agg(F.sum("cnt").cast("double").alias(total)), word)
+
+    both, a, b = F.col("cnt").cast("double"), F.col("a"), F.col("b")
+    cells = [(both, a * b), (a - both, a * (n - b)), (b - both, (n - a) * b), (n - a - b + both, (n - a) * (n - b))]
+    ratio = sum((F.when(seen > 0, seen * F.ln(seen * n / expected)).otherwise(0.0) for seen, expected in cells), F.lit(0.0))
+    scored = joined.where(both > a * b / n).select(*words, "cnt", F.round(2 * ratio, 3).alias("score"))
+    order = [F.desc("score"), *map(utf16_key, words)]
+    top = scored.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -391,6 +391,11 @@ def bill_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.forecast_bill(D.daily_usage(log_lines(spark, data_dir), read_table(spark, data_dir, "log_files")))
 
 
+def unbilled_usage_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    log_files = read_table(spark, data_dir, "log_files")
+    return D.recover_unbilled_usage(log_lines(spark, data_dir), log_files, fresh_folder(spark, "unreadable-lines"))
+
+
 def usage_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """All entries up to the run that books the last line."""
     folder = fresh_folder(spark, "usage-ledger")
@@ -413,3 +418,7 @@ def keywords_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_counts_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.word_counts_by_lang(text_lines(spark, data_dir), read_table(spark, data_dir, "text_files"))
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.word_collocations(text_lines(spark, data_dir))

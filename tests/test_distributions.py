@@ -62,3 +62,13 @@ def test_each_side_may_lack_a_day(spark, log_files):
     assert got["007"].cost_gap == pytest.approx(0.09) and got["007"].missing_files == 1
     assert (got["name d/1"].logged_bytes, got["name d/1"].billed_requests, got["name d/1"].missing_files) == (7, 0, 1)
     assert got["gone"].cost_gap == pytest.approx(-0.005)
+
+
+def test_unbilled_lines_are_recovered_or_quarantined(spark, log_files, make_logs, scratch_dir):
+    """Made-up lines: two with a referrer after the size, one billed already, and three beyond help."""
+    start = 'h - - [] "GET /a b HTTP/1.1" 200'
+    lines = [f'{start} 5 "ref x"', f'{start} - x', f"{start} 7", f"{start} {2**63} x", f"{start} 7kB", None]
+    logs = make_logs(lines, "a1").union(make_logs([f"{start} 9"], "a1", 50))  # a good copy comes too late
+    got = D.recover_unbilled_usage(logs, log_files, f"{scratch_dir}/unreadable").collect()
+    assert [(r.distribution, r.day, r.requests, r.bytes) for r in got] == [("name d/1", DAY, 2, 5)]
+    assert {r.line for r in spark.read.parquet(f"{scratch_dir}/unreadable").collect()} == set(lines[3:])
