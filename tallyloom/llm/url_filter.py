@@ -21,6 +21,9 @@ from tallyloom.llm.staging import staged
 _HOST_AND_PATH = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _HIDDEN_OR_TAG = r"(?si)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>"
+# Countries that register names below a general label, as in co.uk, or directly below their own.
+_SUFFIX = r"(?:ac|co|com|edu|go|gov|mil|ne|net|or|org)\.[a-z]{2}|[^.]*"
+_ADDRESS = r"^(?:[0-9]{1,3}(?:\.[0-9]{1,3}){3}|\[.*\])(?::[0-9]*)?$"
 
 
 def host(url: Column) -> Column:
@@ -46,6 +49,16 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
+def public_suffix(host: Column) -> Column:
+    """What domains are registered under: ``org`` or ``co.uk``; empty for an address."""
+    return F.when(host.rlike(_ADDRESS), "").otherwise(F.regexp_extract(host, rf"(?:^|\.)({_SUFFIX})$", 1))
+
+
+def registered_domain(host: Column) -> Column:
+    """The public suffix and the label before it; an address is a domain of its own."""
+    return F.when(host.rlike(_ADDRESS), host).otherwise(F.regexp_extract(host, rf"((?:[^.]+\.)?(?:{_SUFFIX}))$", 1))
+
+
 def page_outcomes(pages: DataFrame) -> DataFrame:
     """(url, bad): whether a page's visible text is junk.
 
@@ -65,8 +78,7 @@ def host_reputation(hosts: DataFrame, limit: float, confidence: float) -> DataFr
     ``bad_rate`` is the posterior mean; ``blocked`` says that the rate exceeds
     ``limit`` with a probability of at least ``confidence``.
     """
-    labels = F.split("host", r"\.")
-    levels = hosts.withColumns({"suffix": F.element_at(labels, -1), "domain": F.array_join(F.slice(F.reverse(labels), 1, 2), ".")})
+    levels = hosts.withColumns({"suffix": public_suffix(F.col("host")), "domain": registered_domain(F.col("host"))})
     pages, bad = hosts.agg(F.coalesce(F.sum("n_pages"), F.lit(0)), F.coalesce(F.sum("n_bad"), F.lit(0))).first()
     known = None
     for level, parent in (("suffix", None), ("domain", "suffix"), ("host", "domain")):

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.numbering import with_running_total
+from tallyloom.llm.staging import staged
 
 #: Segments per vector, coarse to fine.
 LEVELS = (4, 16)
@@ -108,7 +109,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, queries_per_pa
     vec_id counts once, and missing components count as zero.
 
     Queries are sent to the tasks in passes of at most ``queries_per_pass``,
-    which bounds what is broadcast; each pass reads all vectors.
+    which bounds what is broadcast; each pass reads all vectors. Its matches are
+    written before the next one begins, so that no more queries are held at once.
     """
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).select("vec_id", "embedding")
     queries = with_running_total(usable.where(is_query).dropDuplicates(["vec_id"]), [], ["vec_id"], F.lit(1), "number")
@@ -116,7 +118,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, queries_per_pa
     passes = []
     for start in range(0, max(total, 1), queries_per_pass):
         chosen = queries.where(F.col("number").between(start, start + queries_per_pass - 1)).toPandas()
-        passes.append(usable.mapInPandas(_searcher(chosen, k), "query_id bigint, vec_id bigint, score bigint"))
+        passes.append(staged(usable.mapInPandas(_searcher(chosen, k), "query_id bigint, vec_id bigint, score bigint"), "matches"))
     found = reduce(DataFrame.union, passes).distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
