@@ -24,7 +24,7 @@ from tallyloom.llm.staging import staged
 #: Segments per vector, coarse to fine.
 LEVELS = (4, 16)
 _TILE = 128  # queries compared with a block at a time
-_PAIRS = 1 << 18  # survivors multiplied at a time
+_ROWS = 4096  # vectors of a block compared at a time
 
 
 def fixed_point(vector: Column, scale: int = 256) -> Column:
@@ -52,35 +52,51 @@ def segment_statistics(matrix: np.ndarray, segments: int) -> np.ndarray:
 
 
 class BestMatches:
-    """The k best scores of a set of queries over the blocks seen so far."""
+    """The k best scores of a set of queries over the blocks seen so far.
+
+    Matches are cut to the k best after each tile of queries, so memory is
+    bounded by one tile and one block, however many queries there are.
+    """
 
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
         self.ids, self.queries, self.k = query_ids, queries, k
         self.statistics = [segment_statistics(queries, s) for s in LEVELS]
-        self.found = pd.DataFrame({"query": [], "vec_id": [], "score": []}, dtype=np.int64)
+        self.tiles = [np.arange(i, min(i + _TILE, len(query_ids))) for i in range(0, len(query_ids), _TILE)]
+        self.best = [np.empty((3, 0), np.int64) for _ in self.tiles]  # query, vec_id and score
         self.least = np.full(len(query_ids), -np.inf)
 
     def add(self, ids: np.ndarray, block: np.ndarray) -> None:
-        statistics = [segment_statistics(block, s) for s in LEVELS]
-        kept = [self.found]
-        for start in range(0, len(self.ids), _TILE):
-            tile = np.arange(start, min(start + _TILE, len(self.ids)))
-            bounds = self.statistics[0][tile] @ statistics[0].T
+        for start in range(0, len(ids), _ROWS):
+            self._add(ids[start : start + _ROWS], block[start : start + _ROWS])
+
+    def found(self) -> pd.DataFrame:
+        query, vec_id, score = np.concatenate([np.empty((3, 0), np.int64), *self.best], axis=1)
+        return pd.DataFrame({"query_id": self.ids[query], "vec_id": vec_id, "score": score})
+
+    def _add(self, ids: np.ndarray, block: np.ndarray) -> None:
+        coarse, fine = (segment_statistics(block, s) for s in LEVELS)
+        for i, tile in enumerate(self.tiles):
+            bounds = self.statistics[0][tile] @ coarse.T
             least = np.maximum(self.least[tile], self._reached(tile, bounds, ids, block))
-            query, row = np.nonzero(bounds >= _slack(least)[:, None])
-            for i in range(0, len(query), _PAIRS):
-                q, r = query[i : i + _PAIRS], row[i : i + _PAIRS]
-                fine = np.einsum("ij,ij->i", self.statistics[1][tile[q]], statistics[1][r])
-                near = (fine >= _slack(least)[q]) & (ids[r] != self.ids[tile[q]])
-                q, r = q[near], r[near]
-                score = np.einsum("ij,ij->i", self.queries[tile[q]], block[r])
-                good = score >= least[q]
-                kept.append(pd.DataFrame({"query": tile[q[good]], "vec_id": ids[r[good]], "score": score[good]}))
-        found = pd.concat(kept).drop_duplicates(["query", "vec_id"])
-        self.found = found.sort_values(["query", "score", "vec_id"], ascending=[True, False, True]).groupby("query").head(self.k)
-        full = self.found.groupby("query").score.agg(["size", "min"])
-        full = full[full["size"] == self.k]
-        self.least[full.index.to_numpy(np.int64)] = full["min"]
+            rows = np.flatnonzero((bounds >= _slack(least)[:, None]).any(axis=0))
+            near = self.statistics[1][tile] @ fine[rows].T >= _slack(least)[:, None]
+            rows, near = rows[near.any(axis=0)], near[:, near.any(axis=0)]
+            scores = _products(self.queries[tile], block[rows])
+            query, row = np.nonzero(near & (scores >= least[:, None]) & (ids[rows] != self.ids[tile][:, None]))
+            if len(query):
+                self._keep(i, np.stack([tile[query], ids[rows[row]], scores[query, row]]))
+
+    def _keep(self, i: int, matches: np.ndarray) -> None:
+        """Put matches of a tile among its best."""
+        matches = np.concatenate([self.best[i], matches], axis=1)
+        query, vec_id, _ = matches = matches[:, np.lexsort((~matches[2], matches[1], matches[0]))]
+        again = (query[1:] == query[:-1]) & (vec_id[1:] == vec_id[:-1])
+        matches = matches[:, np.append(True, ~again)]
+        query, _, score = matches = matches[:, np.lexsort((matches[1], ~matches[2], matches[0]))]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        self.best[i] = matches[:, place < self.k]
+        last = place == self.k - 1
+        self.least[query[last]] = score[last]
 
     def _reached(self, tile: np.ndarray, bounds: np.ndarray, ids: np.ndarray, block: np.ndarray) -> np.ndarray:
         """A score that k vectors of the block reach: the k-th best among the most promising."""
@@ -93,6 +109,14 @@ class BestMatches:
         return np.sort(scores, axis=1)[:, tried - self.k]
 
 
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inner products of all rows, in floating point where that is exact."""
+    largest = [float(np.abs(side.astype(np.float64)).max(initial=0)) for side in (left, right)]
+    if largest[0] * largest[1] * left.shape[1] < 2**53:
+        return (left.astype(np.float64) @ right.astype(np.float64).T).astype(np.int64)
+    return left @ right.T
+
+
 def _slack(least: np.ndarray) -> np.ndarray:
     """Room for rounding in the bounds."""
     return least - 1e-9 * np.abs(least) - 1e-6
@@ -133,6 +157,6 @@ def _searcher(queries: pd.DataFrame, k: int):
         best = BestMatches(ids, matrix, k)
         for block in blocks:
             best.add(block.vec_id.to_numpy(np.int64), as_matrix(block.embedding, width))
-        yield best.found.assign(query_id=ids[best.found["query"]])[["query_id", "vec_id", "score"]]
+        yield best.found()
 
     return search

@@ -2,6 +2,7 @@
 
 import math
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -22,7 +23,7 @@ from tallyloom.llm.simplex import whole_patterns
 from tallyloom.llm.token_counts import PieceCounter, count_tokens
 from tallyloom.llm.toxicity import score_toxicity
 from tallyloom.llm.url_filter import judge_urls
-from tallyloom.llm.vector_search import fixed_point, top_matches
+from tallyloom.llm.vector_search import BestMatches, fixed_point, top_matches
 from tallyloom.llm.words import word_count
 
 WORD = regex.compile(r"[^\x20\x09-\x0D]+")
@@ -235,6 +236,19 @@ def test_vector_search_equals_brute_force(spark):
     assert top_matches(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_vector_search_memory_does_not_grow_with_the_queries():
+    vectors, ids = np.random.default_rng(5).integers(-500, 500, (4000, 32)), np.arange(4000)
+    tracemalloc.start()
+    best = BestMatches(ids[:1000], vectors[:1000], 5)
+    best.add(ids, vectors)
+    found, peak = best.found(), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6  # a score for every pair would take 96 MB
+    scores = vectors[:1000] @ vectors.T
+    scores[ids[:1000], ids[:1000]] = np.iinfo(np.int64).min
+    assert found.groupby("query_id").score.apply(list).tolist() == np.sort(scores)[:, :-6:-1].tolist()
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["http://A.Example.org/es/1?q", "https://x.org", "no url", None, "http://example.org/en/12", "http://notexample.org/es/", "http://bad.test/1", "http://new.bad.test/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
