@@ -192,7 +192,8 @@ def emit_closed_hours(spark: SparkSession, state_dir: str, limit_hours: int = 2)
     if table_exists(spark, path):
         closed = closed.join(spark.read.parquet(path), "hour_start", "left_anti")
     if not closed.isEmpty():
-        closed.coalesce(1).write.mode("append").parquet(path)  # one file, so a stopped write leaves all or none
+        # One file, so a stopped write leaves all or none. Only its rows come together: the tasks before it stay apart.
+        closed.repartition(1).write.mode("append").parquet(path)
 
 
 def daily_bill_job(logs: DataFrame, state_dir: str, **trigger) -> list[StreamingQuery]:

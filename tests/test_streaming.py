@@ -212,3 +212,21 @@ def test_closed_hours_are_those_past_their_on_time_window(spark, scratch_dir):
     R.emit_closed_hours(spark, state)
     emitted = spark.read.parquet(f"{state}/closed_hours").collect()
     assert sorted((r["hour_start"].hour, r["bytes"], r["requests"]) for r in emitted) == [(10, 0, 0), (12, 1000, 5)]
+
+
+def test_closed_hours_are_written_apart_from_the_sorts_before_them(spark, scratch_dir, monkeypatch, capsys):
+    rows = [r for hour in (10, 16) for r in _log_rows(hour * 9, 5, f"cdn-logs/e1/{hour}.log", hour, datetime.datetime(2026, 11, 1, hour, 30))]
+    _write_part(spark, f"{scratch_dir}/data", "part=1", rows)
+    written, plans = DataFrameWriter.parquet, []
+
+    def explained(self, path, *args, **kwargs):
+        if path.endswith("/closed_hours"):
+            capsys.readouterr()
+            self._df.explain()
+            plans.append(capsys.readouterr().out)
+        written(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    R.wait_all(R.hourly_usage_job(stream_table(spark, f"{scratch_dir}/data", "log_lines", LOG_COLUMNS), f"{scratch_dir}/state"))
+    assert len(plans) == 1 and "Window" in plans[0] and "Coalesce 1" not in plans[0]
+    assert len(spark.read.parquet(f"{scratch_dir}/state/closed_hours").inputFiles()) == 1
