@@ -119,7 +119,8 @@ def _cut(text: Column, starts: Column, size: int) -> Column:
         rows = [(None, 0, 0) if s is None else cut(t, s, size) for t, s in zip(texts, starts, strict=True)]
         return pd.DataFrame(rows, columns=["text", "lines", "words"])
 
-    return shortened(F.when(starts.isNotNull(), text.cast("binary")), starts)
+    # Called so, a filter on the result does not cut each text a second time.
+    return shortened.asNondeterministic()(F.when(starts.isNotNull(), text.cast("binary")), starts)
 
 
 def drop_repeated_lines(docs: DataFrame, run_words: int = 40, sure_words: int = 50) -> DataFrame:

@@ -64,7 +64,7 @@ def fit(examples: Iterator[tuple[bytes | None, int]], settings: Ftrl) -> tuple[n
     pull = np.zeros(1 << TABLE_BITS)
     squares = np.zeros(1 << TABLE_BITS)
 
-    def weights(at: np.ndarray | slice) -> np.ndarray:
+    def weights(at: np.ndarray) -> np.ndarray:
         z = pull[at]
         strength = (settings.smoothing + np.sqrt(squares[at])) / settings.rate + settings.l2
         return np.where(np.abs(z) <= settings.l1, 0.0, (np.sign(z) * settings.l1 - z) / strength)
@@ -76,9 +76,9 @@ def fit(examples: Iterator[tuple[bytes | None, int]], settings: Ftrl) -> tuple[n
         root = np.sqrt(squares[at])
         squares[at] += gradient**2
         pull[at] += gradient - (np.sqrt(squares[at]) - root) / settings.rate * now
-    final = weights(slice(None))
-    slots = np.flatnonzero(final)
-    return slots, final[slots]
+    slots = np.flatnonzero(pull)  # the others have no weight
+    final = weights(slots)
+    return slots[final != 0], final[final != 0]
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", settings: Ftrl = Ftrl()) -> pd.DataFrame:

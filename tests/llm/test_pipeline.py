@@ -1,8 +1,10 @@
 import os
+import tracemalloc
 from collections import Counter
 
 import corpus_pipeline
 from tallyloom.llm.staging import staged
+from tallyloom.llm.toxicity import Ftrl, fit
 
 
 def test_stages_keep_the_columns_and_pack_what_is_left(spark, data_root):
@@ -43,3 +45,21 @@ def test_columns_named_like_the_operators_own(spark, scratch_dir):
             docs = staged(stage(spark, docs, scratch_dir), "test")
         assert bool(some) == (docs.count() > 0) and (docs.count() == docs.where("copies = 1 and words_removed = 2 and row = 4").count())
         assert corpus_pipeline.pack(spark, docs, scratch_dir).where("start = 0").count() == docs.count()
+
+
+def test_texts_are_cut_once_although_the_result_is_filtered(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two " * 40, 320), (2, "one two " * 40, 320)], "doc_id bigint, text string, n_chars bigint")
+    kept = corpus_pipeline.drop_repeated_passages(spark, docs, "")
+    capsys.readouterr()
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [r.doc_id for r in kept.collect()] == [1]
+
+
+def test_training_takes_no_more_memory_than_its_tables():
+    tracemalloc.start()
+    slots, weights = fit(iter([(b"bad word", 1), (b"good word", 0)] * 20), Ftrl())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(slots) == len(weights) > 0 and weights.all()
+    assert peak < 100e6  # two tables of 34 MB each
