@@ -45,11 +45,22 @@ def seeds(text: bytes | None, size: int, sure_words: int) -> tuple[np.ndarray, n
     runs, stretch = _run_hashes(text, size), sure_words - size + 1
     if len(runs) < stretch:
         return runs[:0], np.arange(0)
-    smallest = np.lib.stride_tricks.sliding_window_view(runs, stretch).argmin(axis=1)
-    at = np.unique(smallest + np.arange(len(smallest)))
+    smallest = _smallest(runs, stretch)
+    at = smallest[np.flatnonzero(np.diff(smallest, prepend=-1))]
     return runs[at], at
 
 
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Place of the first smallest of each ``width`` successive values; these places never go back."""
+    at, span = np.arange(len(values)), 1
+    while span < width:
+        step = min(span, width - span)
+        left, right = at[:-step], at[step:]
+        at = np.where(values[right] < values[left], right, left)
+        span += step
+    return at
+
+
 def runs_near(text: bytes | None, places: np.ndarray, size: int, before: int, after: int) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, first words) of the runs that begin up to ``before`` words before or ``after`` words after a place."""
     runs = _run_hashes(text, size)
