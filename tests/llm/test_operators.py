@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm import queries as Q
 from tallyloom.llm.binomial import binomial_cdf
 from tallyloom.llm.components import components
-from tallyloom.llm.line_dedup import drop_repeated_lines
+from tallyloom.llm.line_dedup import _smallest, drop_repeated_lines
 from tallyloom.llm.mixing import sample_mix, source_targets
 from tallyloom.llm.near_duplicates import near_duplicates
 from tallyloom.llm.packing import pack_documents
@@ -223,6 +223,12 @@ def test_binomial_cdf_is_exact():
         assert binomial_cdf(k, n, p) == pytest.approx(sum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k + 1)), rel=1e-9)
 
 
+def test_seeds_are_the_first_smallest_hashes_of_their_stretches():
+    values = np.random.default_rng(6).integers(0, 9, 200)
+    for width in (1, 2, 7, 26, 200):
+        assert _smallest(values, width).tolist() == [i + int(values[i : i + width].argmin()) for i in range(201 - width)]
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     rows = [(i, rng.normal(size=20).round(1).tolist()) for i in range(300)] + [(300, None), (301, [math.nan] * 20), (302, [None] * 20), (303, [])]
