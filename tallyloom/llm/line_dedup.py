@@ -154,11 +154,12 @@ def drop_repeated_lines(docs: DataFrame, run_words: int = 40, sure_words: int =
     found = staged(_listed(texts, lambda text: seeds(text, size, sure_words)), "seeds")
     shared = found.groupBy("hash").agg(F.count("*").alias("found")).where("found > 1").select("hash")
     repeated = found.where("not again").join(shared.hint("merge"), "hash").select(*found.columns).union(found.where("again"))
-    places = repeated.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    places = staged(repeated.groupBy("doc_id").agg(F.collect_list("at").alias("places")), "places")
     near = texts.join(places.hint("merge"), "doc_id")  # grows with the corpus, so never sent whole to a task
     runs = staged(_listed(near, lambda text, at: runs_near(text, at, run_words, before, after)), "runs")
     own = runs.where("not again").select("doc_id", "hash", "at")
     firsts = own.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    firsts = staged(firsts.select("hash", "first"), "first-runs")
     later = own.join(firsts.hint("merge"), "hash").where("doc_id > first").select("doc_id", "at")
     later = later.union(runs.where("again").select("doc_id", "at"))
     removed = staged(later.groupBy("doc_id").agg(F.collect_list("at").alias("_starts")), "repeated-runs")

@@ -1,7 +1,9 @@
 """Corpus operators against brute force on small, made-up rows and on sf0.01."""
 
+import glob
 import math
 import os
+import time
 import tracemalloc
 import zlib
 
@@ -198,6 +200,21 @@ def test_repeated_passages_inside_lines_go(spark):
     assert got == {1: (rows[0][1], 0, 0), 2: ("e\nf g h", 0, 50), 3: ("i\nj", 0, 50), 4: ("k\nl", 0, 50), 5: (rows[4][1], 0, 0)}
 
 
+def test_repeated_passages_are_found_without_leaving_shuffle_files(spark):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in glob.glob(f"{folder}/*/shuffle_*")}
+
+    before = shuffle_files()
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = drop_repeated_lines(spark.createDataFrame([(i, f"{passage} {i}") for i in range(9)], "doc_id bigint, text string"))
+    deadline = time.monotonic() + 20  # Spark deletes them in the background
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert {r.doc_id: r.words_removed for r in rows.collect()} == {i: 60 if i else 0 for i in range(9)}
+
+
 def test_one_line_repeated_many_times_stays_once(spark):
     line = " ".join(f"w{j}" for j in range(10))
     docs = spark.createDataFrame([(1, "\n".join([line] * 70_000)), (2, "own\n" + "\n".join([line] * 10))], "doc_id bigint, text string")
