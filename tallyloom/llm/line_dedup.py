@@ -10,7 +10,6 @@ of its kind in the corpus is a repeat, and all its words are deleted.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,9 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.staging import staged
-from tallyloom.llm.words import WORD_PATTERN, mix, word_hashes
+from tallyloom.llm.words import mix, word_hashes
 
-_WORD = re.compile(WORD_PATTERN.encode())
 _RUNS = "doc_id bigint, hash bigint, at int, again boolean"
 _FACTOR = 0x9E3779B97F4A7C15  # 2^64 / golden ratio, the usual hash multiplier
 _INVERSE = pow(_FACTOR, -1, 2**64)
@@ -100,17 +98,25 @@ def _listed(rows: DataFrame, find: Callable[..., tuple[np.ndarray, np.ndarray]])
     return rows.mapInPandas(listed, _RUNS)
 
 
+def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """(first bytes, ends) of the words, between an empty one at either end of the text."""
+    codes = np.frombuffer(text, np.uint8)
+    blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    bounds = np.flatnonzero(np.diff(blank, prepend=True, append=True))
+    return tuple(np.concatenate([[0], part, [len(text)]]) for part in (bounds[::2], bounds[1::2]))
+
+
 def cut(text: bytes, starts: np.ndarray, size: int) -> tuple[bytes, int, int]:
     """The text without the runs of ``size`` words from ``starts``, and how many lines and words went.
 
     What stood before and after a deleted passage stays on different lines if it was.
     """
-    spans = [(0, 0), *(word.span() for word in _WORD.finditer(text)), (len(text), len(text))]
-    gone = _covered(starts, starts + size, len(spans) - 2)
+    begins, ends = _word_bounds(text)
+    gone = _covered(starts, starts + size, len(begins) - 2)
     kept, done = [], 0
     for first, last in np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2):
-        end, start = spans[first][1], spans[last + 1][0]  # of the words around the passage
-        before, after = text[end : spans[first + 1][0]], text[spans[last][1] : start]
+        end, start = ends[first], begins[last + 1]  # of the words around the passage
+        before, after = text[end : begins[first + 1]], text[ends[last] : start]
         if last == len(gone):
             gap = after if first else b""
         elif first == 0 or b"\n" in before or b"\n" not in text[end:start]:
