@@ -61,8 +61,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each token of the mix stands in sequences of 2048."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Where each token of the mix stands in sequences of 2048.
+
+    Python processes still hold memory of the stages before, so they remember fewer words.
+    """
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), recent_words=150_000)
 
 
 STAGES = [

@@ -80,9 +80,9 @@ def _gaps(ids: list[bytes | None]) -> Iterator[int]:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordEncoder:
+def _encoder(definition: str, most_words: int) -> WordEncoder:
     """One encoder per worker process, which keeps its words from task to task."""
-    return WordEncoder(definition)
+    return WordEncoder(definition, most_words)
 
 
 def _groups(texts: pd.Series) -> Iterator[list[str]]:
@@ -97,13 +97,13 @@ def _groups(texts: pd.Series) -> Iterator[list[str]]:
     yield group
 
 
-def token_pieces(text: Column, definition: str, end_id: int, capacity: int, with_ids: bool) -> Column:
+def token_pieces(text: Column, definition: str, end_id: int, capacity: int, with_ids: bool, recent_words: int = _RECENT_WORDS) -> Column:
     """Array of a text's pieces: whole sequences from its start, then the rest."""
     fields = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint" + ", ids array<int>" * with_ids
 
     @F.pandas_udf(f"array<struct<{fields}>>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode, end = _encoder(definition), np.array(end_id, "<u4").tobytes()
+        encode, end = _encoder(definition, recent_words), np.array(end_id, "<u4").tobytes()
         for texts in batches:
             rows = []
             for body in chain.from_iterable(map(encode, _groups(texts))):
@@ -119,7 +119,9 @@ def token_pieces(text: Column, definition: str, end_id: int, capacity: int, with
     return pieces(text.cast("binary"))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048, with_ids: bool = False, recent_words: int = _RECENT_WORDS
+) -> DataFrame:
     """Place every token of ``docs`` (doc_id, text) in a sequence of ``capacity``.
 
     ``tokenizer`` is the path of a tokenizers JSON file whose model drops white
@@ -131,10 +133,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: i
 
     Null and empty texts have just the end id. Rows that repeat a doc_id are
     packed each on its own.
+
+    Each Python process remembers the ids of up to twice ``recent_words`` words,
+    at about 200 bytes each. Fewer take less memory and more time.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
-    cut = F.explode(token_pieces(F.col("text"), definition, end_id, capacity, with_ids)).alias("p")
+    cut = F.explode(token_pieces(F.col("text"), definition, end_id, capacity, with_ids, recent_words)).alias("p")
     pieces = staged(docs.select("doc_id", cut).select("doc_id", "p.*"), "pieces")
     classed = pieces.withColumn("class", F.ceil(F.col("length") / STEP).cast("int"))
     whole, rest = classed.where(F.col("length") == capacity), classed.where(F.col("length") < capacity)

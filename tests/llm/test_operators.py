@@ -176,6 +176,11 @@ def test_packing_keeps_every_token(odd, none):
     assert pack_documents(none, TOKENIZER).count() == 0
 
 
+def test_packing_with_few_words_remembered_gives_the_same_pieces(odd):
+    few, many = (pack_documents(odd, TOKENIZER, recent_words=n).select("doc_id", "start", "ids_crc32") for n in (100, 1_000_000))
+    assert sorted(few.collect()) == sorted(many.collect())
+
+
 def test_patterns_pack_the_demand():
     rng = np.random.default_rng(3)
     demand = np.bincount(rng.integers(0, 32, 5000), minlength=32)
