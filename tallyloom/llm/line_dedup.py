@@ -10,7 +10,7 @@ of its kind in the corpus is a repeat, and all its words are deleted.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -23,27 +23,38 @@ from tallyloom.llm.words import mix, word_hashes
 _RUNS = "doc_id bigint, hash bigint, at int, again boolean"
 _FACTOR = 0x9E3779B97F4A7C15  # 2^64 / golden ratio, the usual hash multiplier
 _INVERSE = pow(_FACTOR, -1, 2**64)
-#: Texts whose runs are handed to Spark at once.
-_TEXTS = 500
-
-
-def _run_hashes(text: bytes | None, size: int) -> np.ndarray:
-    """Hash of the ``size`` words from each word on, as far as there are so many."""
-    words = word_hashes((text or b"").split())
-    if len(words) < size:
-        return words[:0]
-    powers, inverses = (np.cumprod(np.full(len(words), factor, np.uint64)) for factor in (_FACTOR, _INVERSE))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers)])
-    runs = sums[size:] - sums[:-size]
-    return mix(runs * inverses[: len(runs)])
-
-
-def seeds(text: bytes | None, size: int, sure_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, first words) of runs of ``size`` words, one or more in any ``sure_words`` words."""
-    runs, stretch = _run_hashes(text, size), sure_words - size + 1
-    if len(runs) < stretch:
-        return runs[:0], np.arange(0)
-    smallest = _smallest(runs, stretch)
+#: Bytes of text whose words are handled at once; a longer text is taken whole.
+_BYTES = 500_000
+
+
+class _Words:
+    """The words of several texts in one row, so that each step handles them all at once.
+
+    ``text`` tells the text of each word, ``first`` where that text begins and
+    ``left`` how many words it has from this one on.
+    """
+
+    def __init__(self, texts: Iterable[bytes | None]):
+        hashes = [word_hashes((text or b"").split()) for text in texts]
+        counts = np.array([len(h) for h in hashes])
+        ends = np.cumsum(counts)
+        self.hashes, self.starts = np.concatenate(hashes), ends - counts
+        self.text, self.first = np.repeat(np.arange(len(counts)), counts), np.repeat(self.starts, counts)
+        self.left = np.repeat(ends, counts) - np.arange(len(self.hashes))
+
+    def runs(self, size: int) -> np.ndarray:
+        """Hash of the ``size`` words from each word on; runs may reach into the next text."""
+        powers, inverses = (np.cumprod(np.full(len(self.hashes), factor, np.uint64)) for factor in (_FACTOR, _INVERSE))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.hashes * powers)])
+        runs = sums[size:] - sums[:-size]
+        return mix(runs * inverses[: len(runs)])
+
+
+def seeds(words: _Words, size: int, sure_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, first words) of runs of ``size`` words, one or more in any ``sure_words`` words of a text."""
+    runs = words.runs(size)
+    smallest = _smallest(runs, sure_words - size + 1)
+    smallest = smallest[words.left[: len(smallest)] >= sure_words]
     at = smallest[np.flatnonzero(np.diff(smallest, prepend=-1))]
     return runs[at], at
 
@@ -59,11 +70,15 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
-def runs_near(text: bytes | None, places: np.ndarray, size: int, before: int, after: int) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, first words) of the runs that begin up to ``before`` words before or ``after`` words after a place."""
-    runs = _run_hashes(text, size)
-    at = np.flatnonzero(_covered(np.maximum(places - before, 0), places + after + 1, len(runs)))
-    return runs[at], at
+def runs_near(words: _Words, places: Sequence[np.ndarray], size: int, before: int, after: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, first words) of the runs that begin up to ``before`` words before or ``after`` words after a place.
+
+    ``places`` has those of each text, counted from its start.
+    """
+    at = np.concatenate(places) + np.repeat(words.starts, [len(p) for p in places])
+    near = _covered(np.maximum(at - before, words.first[at]), np.minimum(at + after + 1, at + words.left[at]), len(words.left))
+    at = np.flatnonzero(near & (words.left >= size))
+    return words.runs(size)[at], at
 
 
 def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
@@ -72,15 +87,17 @@ def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(change)[:size] > 0
 
 
-def _again(hashes: np.ndarray) -> np.ndarray:
-    """Which hashes stand further ahead already."""
-    again = np.ones(len(hashes), bool)
-    again[np.unique(hashes, return_index=True)[1]] = False
+def _again(hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Which hashes stand further ahead in the same text already."""
+    order = np.argsort(hashes, kind="stable")
+    hashes, texts = hashes[order], texts[order]
+    again = np.zeros(len(order), bool)
+    again[order[1:]] = (hashes[1:] == hashes[:-1]) & (texts[1:] == texts[:-1])
     return again
 
 
 def _listed(rows: DataFrame, find: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """One row per run that ``find`` returns for the columns after doc_id.
+    """One row per run that ``find`` returns for the words of some texts and the columns after text.
 
     ``again`` tells runs that the same text has further ahead. They are known
     repeats, so a text of many equal lines brings no crowd of rows to a join.
@@ -88,12 +105,13 @@ def _listed(rows: DataFrame, find: Callable[..., tuple[np.ndarray, np.ndarray]])
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for some in (batch[i : i + _TEXTS] for i in range(0, len(batch), _TEXTS)):
-                found = [find(*row) for row in some.iloc[:, 1:].itertuples(index=False, name=None)]
-                hashes, at = (np.concatenate(part) for part in zip(*found, strict=True))
-                ids = np.repeat(some.doc_id.to_numpy(), [len(h) for h, _ in found])
-                again = np.concatenate([_again(h) for h, _ in found])
-                yield pd.DataFrame({"doc_id": ids, "hash": hashes.view(np.int64), "at": at.astype(np.int32), "again": again})
+            sizes = np.array([len(text or b"") for text in batch.text], np.int64)
+            for _, some in batch.groupby(np.cumsum(sizes) // _BYTES):
+                words = _Words(some.text)
+                hashes, at = find(words, *(some[name].tolist() for name in some.columns[2:]))
+                text = words.text[at]
+                places = (at - words.first[at]).astype(np.int32)
+                yield pd.DataFrame({"doc_id": some.doc_id.to_numpy()[text], "hash": hashes.view(np.int64), "at": places, "again": _again(hashes, text)})
 
     return rows.mapInPandas(listed, _RUNS)
 
@@ -157,12 +175,12 @@ def drop_repeated_lines(docs: DataFrame, run_words: int = 40, sure_words: int =
     size = sure_words // 2
     before, after = sure_words - size, max(sure_words - run_words, 0)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
-    found = staged(_listed(texts, lambda text: seeds(text, size, sure_words)), "seeds")
+    found = staged(_listed(texts, lambda words: seeds(words, size, sure_words)), "seeds")
     shared = found.groupBy("hash").agg(F.count("*").alias("found")).where("found > 1").select("hash")
     repeated = found.where("not again").join(shared.hint("merge"), "hash").select(*found.columns).union(found.where("again"))
     places = staged(repeated.groupBy("doc_id").agg(F.collect_list("at").alias("places")), "places")
     near = texts.join(places.hint("merge"), "doc_id")  # grows with the corpus, so never sent whole to a task
-    runs = staged(_listed(near, lambda text, at: runs_near(text, at, run_words, before, after)), "runs")
+    runs = staged(_listed(near, lambda words, places: runs_near(words, places, run_words, before, after)), "runs")
     own = runs.where("not again").select("doc_id", "hash", "at")
     firsts = own.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     firsts = staged(firsts.select("hash", "first"), "first-runs")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm import queries as Q
 from tallyloom.llm.binomial import binomial_cdf
 from tallyloom.llm.components import components
-from tallyloom.llm.line_dedup import _smallest, drop_repeated_lines
+from tallyloom.llm.line_dedup import _smallest, _Words, drop_repeated_lines, runs_near, seeds
 from tallyloom.llm.mixing import sample_mix, source_targets
 from tallyloom.llm.near_duplicates import near_duplicates
 from tallyloom.llm.packing import pack_documents
@@ -227,6 +227,21 @@ def test_one_line_repeated_many_times_stays_once(spark):
     assert got == {1: (line, 69_999), 2: ("own", 10)}
 
 
+def test_texts_handled_at_once_have_the_runs_they_have_alone():
+    rng = np.random.default_rng(5)
+    texts = [None, b"", *(" ".join(map(str, rng.integers(0, 50, n))).encode() for n in (3, 9, 10, 200, 1, 60, 10)), b"a b " * 40, b" "]
+    places = [np.arange(0, len((text or b"").split()), 7) for text in texts]
+
+    def found(some, near):
+        words = _Words(some)
+        for hashes, at in (seeds(words, 5, 10), runs_near(words, near, 8, 3, 1)):
+            yield [(words.text[i], i - words.first[i], h) for h, i in zip(hashes, at, strict=True)]
+
+    alone = [tuple(found([text], [near])) for text, near in zip(texts, places, strict=True)]
+    for kind, together in enumerate(found(texts, places)):
+        assert together == [(i, at, h) for i, one in enumerate(alone) for _, at, h in one[kind]] != []
+
+
 def test_quality_counts_and_guarantee(spark, odd, none, labels):
     got = {r.doc_id: r for r in judge_quality(odd, labels).collect()}
     assert (got[8].n_words, got[8].n_repeat_words, got[8].base_failed, got[8].kept) == (90, 90, True, False)
