@@ -11,24 +11,30 @@ from tallyloom.operators.words import dedupe_text_lines, letter_words
 BUCKETS = 256
 
 
-def word_index(lines: DataFrame) -> DataFrame:
-    """word, file, cnt (occurrences in the file) and line_nos (ascending), files read twice counted once."""
-    words = letter_words(dedupe_text_lines(lines), keep=("file", "line_no"))
-    return words.groupBy("word", "file").agg(F.count("*").alias("cnt"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
-
-
 def _bucket(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """word, file, cnt (occurrences in the file) and line_nos (ascending), files read twice counted once.
+
+    Words go to tasks in the ranges of (bucket, word, file) that the index is
+    saved in, so grouping and saving share one shuffle. A word that stands in
+    every file fills several ranges, not one task.
+    """
+    words = letter_words(dedupe_text_lines(lines), keep=("file", "line_no")).withColumn("bucket", _bucket(F.col("word")))
+    groups = words.repartitionByRange("bucket", "word", "file").groupBy("word", "file", "bucket")
+    index = groups.agg(F.count("*").alias("cnt"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+    return index.drop("bucket")
+
+
 def write_word_index(index: DataFrame, path: str) -> None:
     """Save an index in a folder per bucket of words, sorted by word.
 
-    Ranges of (word, file) go to different tasks, so a word that stands in
-    every file fills several files of its folder, not one task.
+    Each task writes the range of words that :func:`word_index` gave it, so a
+    folder has few files.
     """
-    order = ["bucket", "word", "file"]
-    dealt = index.withColumn("bucket", _bucket(F.col("word"))).repartitionByRange(*order).sortWithinPartitions(*order)
+    dealt = index.withColumn("bucket", _bucket(F.col("word"))).sortWithinPartitions("bucket", "word", "file")
     dealt.write.partitionBy("bucket").parquet(path)
 
 
