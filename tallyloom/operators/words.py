Keywords: shuffle the words of each file once

Symptom: keywords_per_file split the text into words and shuffled them by file and word twice, once for the counts and once to find how many files have a word.
Evidence: over 425,916 lines (0.02 GB) the shuffles wrote 248 MB and read 285 MB; the two shuffles of words wrote 65 and 60 MB. They differed only in one column that the second left out, so Spark could not share them.
Fix: The number of files with a word is now found from the same columns as the counts, so that both use one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 712 -> 450 s, shuffle 3.60 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 573 -> 573 MB; at 6 GB of input CPU 3657 -> 2489 s, shuffle 24.02 -> 16.61 GB, spill 4.09 -> 3.68 GB, read 1.43 -> 1.43 GB, longest task 41 -> 32 s, peak JVM execution memory of a task 940 -> 1040 MB; with hot keys, at 1 GB of input CPU 691 -> 568 s, shuffle 3.60 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 573 -> 573 MB.

@@ -206,7 +206,8 @@ def keywords_per_file(lines: DataFrame, k: int = 10) -> DataFrame:
     once = dedupe_text_lines(lines)
     files = lines.select(F.count_distinct("file")).scalar()
     counts = count_by(letter_words(once, keep=("file",)), "file", "word")
-    spread = counts.groupBy("word").agg(F.count("*").alias("found_in")).where(F.col("found_in") < files)
+    # Reading cnt here too lets both uses of the counts share one shuffle of the words.
+    spread = counts.groupBy("word").agg(F.count_if(F.col("cnt") > 0).alias("found_in")).where(F.col("found_in") < files)
     scored = counts.join(spread, "word").select("file", "word", "cnt", F.round(F.col("cnt") * F.log(files / F.col("found_in")), 6).alias("score"))
     return top_k_per_group(scored, ["file"], "word", k, measure="score")
 

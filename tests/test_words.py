@@ -3,6 +3,9 @@
 All texts here are made up for the tests.
 """
 
+import math
+import re
+
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import starts_with_letter, tokens, utf16_length
@@ -128,3 +131,20 @@ def test_merge_partial_word_counts_equals_exact(spark):
     merged = {tuple(r) for r in W.merge_partial_word_counts(partials).collect()}
     exact = {tuple(r) for r in W.letter_word_counts(df).collect()}
     assert merged == exact
+
+
+def test_keywords_shuffle_the_words_of_files_once(make_lines):
+    found = W.keywords_per_file(make_lines(["a b b", "c"]).union(make_lines(["a d"], file="other")))
+    assert sorted((r.word, r.cnt) for r in found.collect()) == [("b", 2), ("c", 1), ("d", 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange .* hashpartitioning\(file#\d+, word#", plan)
+
+
+def test_keywords_of_odd_rows(spark):
+    """Made-up rows: no file, no line number, no text, and one line number with two texts."""
+    rows = [("f", 1, "a b"), ("f", 1, "a b"), ("f", 1, "a c"), ("f", None, "a"), ("f", None, "a"), (None, 2, "a e"), ("g", 3, None), ("h", 4, "")]
+    found = W.keywords_per_file(spark.createDataFrame(rows, "file string, line_no bigint, line string"))
+    once, twice = round(math.log(3), 6), round(math.log(3 / 2), 6)
+    assert {tuple(r) for r in found.collect()} == {
+        ("f", "a", 3, round(3 * math.log(3 / 2), 6), 1), ("f", "b", 1, once, 2), ("f", "c", 1, once, 3), (None, "e", 1, once, 1), (None, "a", 1, twice, 2),
+    }
