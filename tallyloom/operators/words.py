@@ -230,15 +230,15 @@ def word_collocations(lines: DataFrame, k: int = 100) -> DataFrame:
     decimals) and rank. Pairs that occur once, or no more often than chance
     would have it, never rank. Lines that were read twice count once.
     """
-    found = tokens("line")
-    pairs = F.zip_with(found, F.slice(found, 2, F.size(found)), lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word")))
-    rows = dedupe_text_lines(lines).where("line is not null").select(F.explode(pairs).alias("p")).select("p.*")
     words = ["first_word", "second_word"]
-    counts = rows.where(starts_with_letter(words[0]) & starts_with_letter(words[1])).groupBy(*words).agg(F.count("*").alias("cnt"))
-    n = counts.select(F.sum("cnt").cast("double")).scalar()
-    joined = counts.where("cnt > 1")
-    for word, total in zip(words, ("a", "b"), strict=True):
-        joined = joined.join(counts.groupBy(word).agg(F.sum("cnt").cast("double").alias(total)), word)
+    texts = dedupe_text_lines(lines).where("line is not null").select(tokens("line").alias(words[0]))
+    neighbours = texts.select(words[0], F.slice(words[0], 2, F.size(words[0])).alias(words[1]))
+    pairs = neighbours.select(F.inline(F.arrays_zip(*words))).where(starts_with_letter(words[0]) & starts_with_letter(words[1]))
+    counts = pairs.groupBy(*words).agg(F.count("*").alias("cnt"))
+    # Totals are counted from the text again: a shuffle holds it in less room than the counts of its pairs.
+    first, second = (pairs.groupBy(word).agg(F.count("*").cast("double").alias(total)) for word, total in zip(words, ("a", "b"), strict=True))
+    n = first.select(F.sum("a")).scalar()
+    joined = counts.where("cnt > 1").join(first, words[0]).join(second, words[1])
 
     both, a, b = F.col("cnt").cast("double"), F.col("a"), F.col("b")
     cells = [(both, a * b), (a - both, a * (n - b)), (b - both, (n - a) * b), (n - a - b + both, (n - a) * (n - b))]

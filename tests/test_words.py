@@ -148,3 +148,18 @@ def test_keywords_of_odd_rows(spark):
     assert {tuple(r) for r in found.collect()} == {
         ("f", "a", 3, round(3 * math.log(3 / 2), 6), 1), ("f", "b", 1, once, 2), ("f", "c", 1, once, 3), (None, "e", 1, once, 1), (None, "a", 1, twice, 2),
     }
+
+
+def test_collocations_shuffle_and_read_pairs_once(make_lines):
+    found = W.word_collocations(make_lines(["new york is big", "in new york", "is it new", "york is in"]))
+    assert [(r.first_word, r.second_word, r.cnt) for r in found.collect()] == [("new", "york", 2), ("york", "is", 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange .* hashpartitioning\(first_word#\d+, \d+\)", plan)
+    assert not re.search(r"ReusedExchange .* hashpartitioning\(first_word#\d+, second_word#", plan)
+
+
+def test_collocations_of_odd_rows(spark):
+    """Made-up rows: no file, no line number, no text, one word, and one line number with two texts."""
+    texts = [("f", 1, "a b c"), ("f", 1, "a b c"), ("f", 1, "a b 1 c"), ("f", None, "c d"), ("f", None, "c d"), (None, 2, "c d a"), ("g", 3, None), ("h", 4, ""), ("h", 5, "a"), ("h", 6, " b\tb  b ")]
+    found = W.word_collocations(spark.createDataFrame(texts, "file string, line_no bigint, line string"))
+    assert [tuple(r) for r in found.collect()] == [("c", "d", 2, 8.997, 1), ("a", "b", 2, 3.452, 2), ("b", "b", 2, 0.541, 3)]
